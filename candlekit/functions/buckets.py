@@ -11,6 +11,9 @@ nest exactly inside 5-minute buckets, which is what makes roll-ups exact.
 
 from __future__ import annotations
 
+import calendar
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -88,3 +91,12 @@ def utc_hour(ts: Column | str) -> Column:
 def to_second(ts: Column | str) -> Column:
     """Timestamp with its fraction of a second dropped."""
     return F.timestamp_seconds(epoch_seconds(ts))
+
+
+def utc_literal(moment: datetime) -> Column:
+    """A timestamp literal for ``moment``; a naive datetime is read as UTC.
+
+    Independent of both the Python process's and the session's time zone.
+    """
+    micros = calendar.timegm(moment.utctimetuple()) * 1_000_000 + moment.microsecond
+    return F.timestamp_micros(F.lit(micros))

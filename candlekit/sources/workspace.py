@@ -2,12 +2,15 @@
 
 Jobs write their tables, stream checkpoints and lineage cuts under the folder
 named by ``spark.checkpoint.dir``, which on a cluster is shared storage every
-executor can reach.  The setting is read from the session; the library never
-invents a machine-local folder.
+executor can reach.  The setting is read from the session.  Only a session
+whose master is ``local`` (one machine, where a local folder is shared by
+every executor thread) gets a fresh temporary folder when the setting is
+unset; on a cluster an unset setting is an error.
 """
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -19,6 +22,9 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="candlekit-"))
+        configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors "
