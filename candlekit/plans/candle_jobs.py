@@ -207,3 +207,80 @@ def candle_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("missing", F.col("expected") - F.col("candles"))
     )
 
+
+
+# DuckDB SQL stating what the candle jobs return, over the tables registered as views.
+# Each timeframe row: (name, width in seconds).
+_TIMEFRAMES_SQL = "(VALUES ('5m', 300), ('15m', 900), ('30m', 1800), ('1h', 3600), ('4h', 14400), ('1d', 86400)) AS tf(timeframe, w)"
+
+
+def _candles_sql(source: str, where: str, offset: int, widths: str, with_timeframe: bool) -> str:
+    tf = "timeframe, " if with_timeframe else ""
+    return f"""
+WITH t AS (
+  SELECT symbol, price, created_at, epoch_us(created_at) // 1000000 AS s FROM {source}
+  WHERE symbol IS NOT NULL AND price IS NOT NULL AND created_at IS NOT NULL {where}
+)
+SELECT {tf}to_timestamp(w * ((s + {offset}) // w)) AS "timestamp", symbol,
+       first(price ORDER BY created_at, price) AS "open",
+       max(price) AS high,
+       min(price) AS low,
+       first(price ORDER BY created_at DESC, price DESC) AS "close"
+FROM t, {widths}
+GROUP BY ALL
+"""
+
+
+def _one_width(w: int) -> str:
+    return f"(VALUES ({w})) AS tf(w)"
+
+
+BTC_CANDLES_5M_SQL = _candles_sql("ticks", "AND symbol = 'BTC'", 450, _one_width(300), False)
+BTC_CANDLES_15M_SQL = _candles_sql("ticks", "AND symbol = 'BTC'", 450, _one_width(900), False)
+BTC_CANDLES_30M_SQL = _candles_sql("ticks", "AND symbol = 'BTC'", 450, _one_width(1800), False)
+BTC_CANDLES_1H_SQL = _candles_sql("ticks", "AND symbol = 'BTC'", 450, _one_width(3600), False)
+BTC_CANDLES_4H_SQL = _candles_sql("ticks", "AND symbol = 'BTC'", 450, _one_width(14400), False)
+BTC_CANDLES_1D_SQL = _candles_sql("ticks", "AND symbol = 'BTC'", 450, _one_width(86400), False)
+BTC_CANDLES_2H_SQL = _candles_sql("ticks", "AND symbol = 'BTC'", 450, _one_width(7200), False)
+BTC_CANDLES_ALL_TIMEFRAMES_SQL = _candles_sql("ticks", "AND symbol = 'BTC'", 450, _TIMEFRAMES_SQL, True)
+EVERY_SYMBOL_CANDLES_SQL = _candles_sql("ticks", "", 450, _TIMEFRAMES_SQL, True)
+BTC_UNSHIFTED_CANDLES_SQL = _candles_sql("ticks", "AND symbol = 'BTC'", 0, _TIMEFRAMES_SQL, True)
+BTC_COARSER_CANDLES_SQL = _candles_sql(
+    "ticks", "AND symbol = 'BTC'", 450, _TIMEFRAMES_SQL.replace("('5m', 300), ", ""), True
+)
+EVENTS_CANDLES_SQL = _candles_sql(
+    "(SELECT event_type AS symbol, value AS price, ts AS created_at FROM events)",
+    "AND symbol = 'purchase'",
+    450,
+    _TIMEFRAMES_SQL,
+    True,
+)
+DELIVERED_BTC_CANDLES_SQL = _candles_sql(
+    "(SELECT * FROM ticks UNION ALL SELECT * FROM tick_arrivals)", "AND symbol = 'BTC'", 450, _TIMEFRAMES_SQL, True
+)
+DELIVERED_EVERY_SYMBOL_CANDLES_SQL = _candles_sql(
+    "(SELECT * FROM ticks UNION ALL SELECT * FROM tick_arrivals)", "", 450, _TIMEFRAMES_SQL, True
+)
+
+TICK_BUCKET_LABELS_SQL = """
+SELECT symbol, price, created_at,
+       to_timestamp(300 * ((epoch_us(created_at) // 1000000 + 450) // 300)) AS label_5m,
+       to_timestamp(900 * ((epoch_us(created_at) // 1000000 + 450) // 900)) AS label_15m,
+       to_timestamp(1800 * ((epoch_us(created_at) // 1000000 + 450) // 1800)) AS label_30m,
+       to_timestamp(3600 * ((epoch_us(created_at) // 1000000 + 450) // 3600)) AS label_1h,
+       to_timestamp(14400 * ((epoch_us(created_at) // 1000000 + 450) // 14400)) AS label_4h,
+       to_timestamp(86400 * ((epoch_us(created_at) // 1000000 + 450) // 86400)) AS label_1d
+FROM ticks WHERE created_at IS NOT NULL
+"""
+
+CANDLE_COMPLETENESS_SQL = f"""
+WITH c AS ({BTC_CANDLES_ALL_TIMEFRAMES_SQL}),
+d AS (SELECT timeframe, ("timestamp" AT TIME ZONE 'UTC')::DATE AS label_date FROM c),
+n AS (SELECT timeframe, label_date, count(*) AS candles FROM d GROUP BY ALL),
+r AS (SELECT timeframe, min(label_date) AS lo, max(label_date) AS hi FROM d GROUP BY ALL),
+cal AS (SELECT timeframe, unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS label_date FROM r),
+e AS (SELECT * FROM {_TIMEFRAMES_SQL})
+SELECT cal.timeframe, cal.label_date, coalesce(n.candles, 0)::BIGINT AS candles,
+       (86400 // e.w)::BIGINT AS expected, (86400 // e.w - coalesce(n.candles, 0))::BIGINT AS missing
+FROM cal JOIN e USING (timeframe) LEFT JOIN n USING (timeframe, label_date)
+"""

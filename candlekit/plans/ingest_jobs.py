@@ -285,3 +285,20 @@ def candles_as_of(
         F.col("landed_at") <= utc_literal(as_of)
     )
     return ohlc_all(quotes.decode_ticks(landed), symbol)
+
+
+# DuckDB SQL stating what the payload jobs return, over the tables registered as views.
+PAYLOAD_SCAN_SQL = "SELECT payload_id, body, fetched_at FROM quote_payloads"
+
+PAYLOAD_LATENESS_SQL = """
+WITH d AS (
+  SELECT (fetched_at AT TIME ZONE 'UTC')::DATE AS fetch_date,
+         (epoch_us(landed_at) - epoch_us(fetched_at)) / 1000000.0 AS delay
+  FROM quote_payloads
+)
+SELECT fetch_date, count(*)::BIGINT AS responses,
+       count(*) FILTER (WHERE delay > 3600)::BIGINT AS over_1h,
+       count(*) FILTER (WHERE delay > 86400)::BIGINT AS over_1d,
+       max(delay) AS max_delay_seconds
+FROM d GROUP BY fetch_date
+"""

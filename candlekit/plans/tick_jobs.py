@@ -192,3 +192,104 @@ def tick_append_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     store_root = run_dir(spark, "tick_append")
     append_load(_ticks(spark, tables_dir).select(*TICKS.fieldNames()), store_root, "ticks", "initial")
     return tick_append(spark, store_root, read_table(spark, tables_dir, "tick_arrivals"), "arrivals")
+
+
+# DuckDB SQL stating what the tick jobs return, over the tables registered as views.
+_UTC_DATE = "(created_at AT TIME ZONE 'UTC')::DATE"
+
+LATEST_PRICES_SQL = """
+SELECT symbol, max_by(price, (created_at, price)) AS price, max(created_at) AS created_at
+FROM ticks WHERE symbol IS NOT NULL AND price IS NOT NULL AND created_at IS NOT NULL
+GROUP BY symbol
+"""
+
+TOP_SYMBOLS_DAILY_SQL = f"""
+WITH c AS (
+  SELECT {_UTC_DATE} AS tick_date, symbol, count(*) AS ticks FROM ticks
+  WHERE symbol IS NOT NULL AND created_at IS NOT NULL GROUP BY ALL
+)
+SELECT tick_date, rank::INTEGER AS rank, symbol, ticks::BIGINT AS ticks FROM (
+  SELECT *, row_number() OVER (PARTITION BY tick_date ORDER BY ticks DESC, symbol COLLATE "binary") AS rank FROM c
+) WHERE rank <= 10
+"""
+
+DUPLICATE_TICKS_SQL = """
+SELECT symbol, price, created_at, count(*)::BIGINT AS copies FROM ticks
+GROUP BY symbol, price, created_at HAVING count(*) > 1
+"""
+
+TICK_QUALITY_DAILY_SQL = f"""
+WITH g AS (
+  SELECT {_UTC_DATE} AS tick_date, symbol, price, created_at, count(*) AS n FROM ticks GROUP BY ALL
+)
+SELECT tick_date,
+       sum(n)::BIGINT AS "rows",
+       coalesce(sum(n) FILTER (WHERE symbol IS NULL), 0)::BIGINT AS null_symbol,
+       coalesce(sum(n) FILTER (WHERE price IS NULL), 0)::BIGINT AS null_price,
+       coalesce(sum(n) FILTER (WHERE isnan(price)), 0)::BIGINT AS nan_price,
+       coalesce(sum(n) FILTER (WHERE price = 0), 0)::BIGINT AS zero_price,
+       (sum(n) - count(*))::BIGINT AS repeats,
+       count(DISTINCT symbol)::BIGINT AS symbols
+FROM g GROUP BY tick_date
+"""
+
+BTC_POLL_GAPS_SQL = """
+WITH t AS (
+  SELECT DISTINCT symbol, created_at FROM ticks
+  WHERE symbol = 'BTC' AND created_at IS NOT NULL
+), p AS (
+  SELECT symbol, lag(created_at) OVER (PARTITION BY symbol ORDER BY created_at) AS gap_start,
+         created_at AS gap_end FROM t
+)
+SELECT symbol, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1000000.0 AS gap_seconds
+FROM p WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 1000000.0 > 240
+"""
+
+SYMBOL_VARIANTS_SQL = r"""
+WITH s AS (
+  SELECT symbol, count(*)::BIGINT AS ticks,
+         upper(regexp_replace(symbol, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g')) AS norm
+  FROM ticks WHERE symbol IS NOT NULL GROUP BY symbol
+)
+SELECT symbol, norm, ticks FROM s
+WHERE norm IN (SELECT norm FROM s GROUP BY norm HAVING count(*) > 1)
+"""
+
+ASSET_SYMBOL_CONFLICTS_SQL = """
+WITH c AS (
+  SELECT symbol, list_sort(list(asset_id)) AS asset_ids, bool_or(watched) AS watched
+  FROM watched_assets GROUP BY symbol HAVING count(*) > 1
+)
+SELECT c.symbol, c.asset_ids, c.watched,
+       (SELECT count(*) FROM ticks t WHERE t.symbol = c.symbol)::BIGINT AS ticks
+FROM c
+"""
+
+SYMBOL_ACTIVITY_SQL = f"""
+SELECT symbol, min(created_at) AS first_at, max(created_at) AS last_at, count(*)::BIGINT AS ticks,
+       count(DISTINCT {_UTC_DATE})::BIGINT AS active_days
+FROM ticks WHERE symbol IS NOT NULL AND created_at IS NOT NULL GROUP BY symbol
+"""
+
+TOUCHED_LABEL_DATES_SQL = """
+SELECT (to_timestamp(epoch_us(created_at) // 1000000 + 450) AT TIME ZONE 'UTC')::DATE AS label_date,
+       count(*)::BIGINT AS ticks, min(created_at) AS first_tick_at, max(created_at) AS last_tick_at
+FROM tick_arrivals
+WHERE symbol = 'BTC' AND price IS NOT NULL AND created_at IS NOT NULL
+GROUP BY 1
+"""
+
+TICKS_AFTER_APPEND_SQL = """
+SELECT symbol, price, created_at FROM ticks
+UNION ALL
+SELECT symbol, price, created_at FROM tick_arrivals
+WHERE symbol IS NOT NULL AND price IS NOT NULL AND created_at IS NOT NULL
+"""
+
+TICKS_WITH_DATE_SQL = f"""
+SELECT symbol, price, created_at, {_UTC_DATE} AS tick_date FROM ticks
+"""
+
+DELIVERED_LATEST_PRICES_SQL = LATEST_PRICES_SQL.replace(
+    "FROM ticks", "FROM (SELECT * FROM ticks UNION ALL SELECT * FROM tick_arrivals)"
+)
