@@ -31,17 +31,20 @@ from candlekit.sources.workspace import run_dir
 def write_candle_tables(candles: DataFrame, out_root: str, timeframes=TIMEFRAMES) -> DataFrame:
     """Replace one sorted candle table per timeframe from a frame with ``timeframe``.
 
-    ``candles`` is persisted for the duration of the writes, so the ticks are
-    read and aggregated once for all tables; a lost executor's share is
-    recomputed from lineage.  Returns the union of the tables as written.
+    The ordered candles are persisted for the duration of the writes, so the
+    ticks are read, aggregated and range-sorted once for all tables; a lost
+    executor's share is recomputed from lineage.  Returns the union of the tables as written.
     """
-    candles = candles.persist(StorageLevel.MEMORY_AND_DISK)
+    order = [F.col("timeframe"), F.col("symbol").asc(), F.col("timestamp").desc()]
+    # One range shuffle orders all timeframes at once; each table is then a
+    # contiguous run of sorted partitions, written without another shuffle.
+    ordered = candles.repartitionByRange(*order).sortWithinPartitions(*order).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name, _ in timeframes:
-            table = candles.where(F.col("timeframe") == name).drop("timeframe")
-            overwrite_table(newest_first(table), out_root, table_for(name))
+            table = ordered.where(F.col("timeframe") == name).drop("timeframe")
+            overwrite_table(table, out_root, table_for(name))
     finally:
-        candles.unpersist()
+        ordered.unpersist()
     return read_candle_tables(candles.sparkSession, out_root, timeframes)
 
 
