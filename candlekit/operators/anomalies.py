@@ -38,13 +38,13 @@ def flag_price_anomalies(ticks: DataFrame, threshold: float = 0.5, min_ticks: in
     per_symbol = levels.groupBy("symbol").agg(
         F.percentile_approx("median", 0.5, 1000).alias("symbol_median")
     )
-    reference = levels.join(per_symbol, "symbol").select(
+    typical = levels.join(per_symbol, "symbol").select(
         "symbol",
         "tick_date",
         F.when(F.col("n") >= min_ticks, F.col("median")).otherwise(F.col("symbol_median")).alias("ref_price"),
     )
     dated = complete_ticks(ticks).withColumn("tick_date", utc_date("created_at"))
-    scored = dated.join(reference, ["symbol", "tick_date"], "left").withColumn(
+    scored = dated.join(typical, ["symbol", "tick_date"], "left").withColumn(
         "deviation",
         F.when((F.col("price") > 0) & ~F.isnan("price"), F.log10(F.col("price") / F.col("ref_price"))),
     )
