@@ -65,6 +65,16 @@ def decode_responses(payloads: DataFrame) -> DataFrame:
     return decoded.withColumn("status", status).drop("_parsed")
 
 
+def keep_rejected_bodies(decoded: DataFrame) -> DataFrame:
+    """Drop the body of accepted responses, which nothing downstream reads.
+
+    Rejects keep the raw body; accepted rows only need the decoded map.  Use
+    it before persisting a decoded frame, so that the cached rows do not
+    carry every response body twice.
+    """
+    return decoded.withColumn("body", F.when(F.col("status") != ACCEPTED, F.col("body")))
+
+
 def quote_entries(payloads: DataFrame) -> DataFrame:
     """One row per record of every response whose ``data`` is an object, good or bad.
 

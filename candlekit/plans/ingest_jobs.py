@@ -17,9 +17,9 @@ from candlekit.functions.buckets import to_second, utc_date, utc_hour, utc_liter
 from candlekit.operators import quotes
 from candlekit.operators.candles import DEFAULT_SYMBOL, ohlc_all
 from candlekit.operators.metrics import DEFAULT_TAGS, flat_ingest_points, ingest_points
-from candlekit.sources.schemas import METRIC_POINTS, REJECTS, TICKS
+from candlekit.sources.schemas import REJECTS, TICKS
 from candlekit.sources.tables import append_table, read_table
-from candlekit.sources.tickstore import append_load, read_loads
+from candlekit.sources.tickstore import append_load, append_ticks, read_loads, read_ticks
 from candlekit.sources.workspace import run_dir
 from candlekit.plans.joins import bounded_broadcast
 
@@ -52,30 +52,14 @@ def ingest_payloads(
     again replaces that load, so a retried ingest stores nothing twice.
     Returns the ticks of this load, read back.
     """
-    decoded = quotes.decode_responses(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = quotes.keep_rejected_bodies(quotes.decode_responses(payloads)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        append_load(quotes.accepted_ticks(decoded), store_root, "ticks", load_id)
+        append_ticks(quotes.accepted_ticks(decoded), store_root, load_id)
         append_load(quotes.response_rejects(decoded), store_root, "rejects", load_id)
         append_load(ingest_points(quotes.ingest_counts(decoded), tags), store_root, "metric_points", load_id)
     finally:
         decoded.unpersist()
-    return _read_load(spark, store_root, "ticks", load_id)
-
-
-def _read_load(spark: SparkSession, root: str, name: str, load_id: str) -> DataFrame:
-    from pyspark.sql import types as T
-
-    from candlekit.sources.tables import table_path
-    from candlekit.sources.tickstore import LOAD_COLUMN
-
-    schema = {"ticks": TICKS, "rejects": REJECTS, "metric_points": METRIC_POINTS}[name]
-    full = T.StructType(list(schema.fields) + [T.StructField(LOAD_COLUMN, T.StringType())])
-    return (
-        spark.read.schema(full)
-        .parquet(table_path(root, name))
-        .where(F.col(LOAD_COLUMN) == load_id)
-        .select(*schema.fieldNames())
-    )
+    return read_ticks(spark, store_root, TICKS, load_id=load_id)
 
 
 def quote_ingest(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
@@ -110,7 +94,10 @@ def watched_asset_ticks(spark: SparkSession, tables_dir: str, out_root: str | No
     """
     out_root = out_root or run_dir(spark, "watched_asset_ticks")
     ids = bounded_broadcast(watched_ids(spark, tables_dir).select("asset_key"), max_rows=1_000_000)
-    decoded = quotes.decode_responses(_payloads(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    # A response rejected on its watched records is rejected on all of them too,
+    # so only bodies of responses rejected as a whole are ever written out.
+    decoded = quotes.keep_rejected_bodies(quotes.decode_responses(_payloads(spark, tables_dir)))
+    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     kept = decoded
     try:
         kept = quotes.restrict_to_ids(decoded, ids).persist(StorageLevel.MEMORY_AND_DISK)
@@ -188,16 +175,16 @@ def merge_by_payload(spark: SparkSession, payloads: DataFrame, store_root: str,
     ``load_id`` to ``ticks_by_payload``, with at most one reject and one
     ``crypto_rows`` point per id.  Running it again with the same input
     changes nothing.  Returns the whole ``ticks_by_payload`` table.
+
+    Known ids come from the ``payload_ids`` table (one row per ingested id,
+    accepted or not), so the anti join never scans the ticks.
     """
     from pyspark.sql import types as T
 
-    from candlekit.sources.tables import table_path
-
     schema = T.StructType([T.StructField("payload_id", T.LongType())] + list(TICKS.fields))
-    known = _existing(spark, table_path(store_root, "ticks_by_payload"), schema)
-    known_ids = known.select("payload_id").union(_existing_ids(spark, store_root)).distinct()
-    fresh = payloads.dropDuplicates(["payload_id"]).join(known_ids, "payload_id", "left_anti")
-    decoded = quotes.decode_responses(fresh).persist(StorageLevel.MEMORY_AND_DISK)
+    known_ids = _existing_ids(spark, store_root)
+    fresh = payloads.join(known_ids, "payload_id", "left_anti").dropDuplicates(["payload_id"])
+    decoded = quotes.keep_rejected_bodies(quotes.decode_responses(fresh)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         append_load(quotes.accepted_ticks(decoded, keep=["payload_id"]), store_root, "ticks_by_payload", load_id)
         append_load(quotes.response_rejects(decoded), store_root, "payload_rejects", load_id)

@@ -17,7 +17,7 @@ from candlekit.operators.anomalies import flag_price_anomalies
 from candlekit.operators.quotes import split_complete
 from candlekit.sources.schemas import REJECTS, TICKS
 from candlekit.sources.tables import append_table, read_table, table_path
-from candlekit.sources.tickstore import append_load, read_loads
+from candlekit.sources.tickstore import append_load, append_ticks, read_loads, read_ticks
 from candlekit.sources.workspace import run_dir
 
 
@@ -124,13 +124,13 @@ def append_delivery(
 
     positioned = append_by_position(delivery, TICKS)
     complete, rejects = split_complete(positioned)
-    ticks_path = append_load(complete, store_root, "ticks", load_id)
+    ticks_path = append_ticks(complete, store_root, load_id)
     rejects_path = append_load(rejects, store_root, "rejects", load_id)
     return ticks_path, rejects_path
 
 
 def read_store_ticks(spark: SparkSession, store_root: str) -> DataFrame:
-    return read_loads(spark, store_root, "ticks", TICKS)
+    return read_ticks(spark, store_root, TICKS)
 
 
 def read_store_rejects(spark: SparkSession, store_root: str) -> DataFrame:
@@ -190,7 +190,7 @@ def tick_compaction(spark: SparkSession, tables_dir: str, out_root: str | None =
 def tick_append_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tick table after appending the ``tick_arrivals`` delivery to a store holding ``ticks``."""
     store_root = run_dir(spark, "tick_append")
-    append_load(_ticks(spark, tables_dir).select(*TICKS.fieldNames()), store_root, "ticks", "initial")
+    append_ticks(_ticks(spark, tables_dir).select(*TICKS.fieldNames()), store_root, "initial")
     return tick_append(spark, store_root, read_table(spark, tables_dir, "tick_arrivals"), "arrivals")
 
 

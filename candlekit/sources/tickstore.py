@@ -41,6 +41,48 @@ def read_loads(spark: SparkSession, root: str, name: str, schema: T.StructType)
     return spark.read.schema(full).parquet(table_path(root, name)).select(*schema.fieldNames())
 
 
-def empty_store(spark: SparkSession, root: str, name: str, schema: T.StructType) -> str:
-    """Create table ``name`` with no rows, so that readers find it before the first load."""
-    return append_load(spark.createDataFrame([], schema), root, name, "empty")
+TICK_DATE = "tick_date"
+
+
+def append_ticks(df: DataFrame, root: str, load_id: str, name: str = "ticks") -> str:
+    """Write ticks as load ``load_id``, partitioned by UTC ``tick_date`` and then load.
+
+    Readers that need only some days prune to them by ``tick_date``; a
+    rewritten load replaces exactly the ``(tick_date, load_id)`` partitions
+    it writes, so replaying an identical load stores nothing twice.
+    """
+    from candlekit.functions.buckets import utc_date
+
+    path = table_path(root, name)
+    (
+        df.withColumn(TICK_DATE, utc_date("created_at"))
+        .withColumn(LOAD_COLUMN, F.lit(str(load_id)))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(TICK_DATE, LOAD_COLUMN)
+        .parquet(path)
+    )
+    return path
+
+
+def read_ticks(
+    spark: SparkSession,
+    root: str,
+    schema: T.StructType,
+    name: str = "ticks",
+    with_date: bool = False,
+    load_id: str | None = None,
+) -> DataFrame:
+    """Ticks of every load, or of load ``load_id`` only (a pruned partition read).
+
+    With ``with_date`` the ``tick_date`` partition column is kept, so callers
+    can prune to the days they need.
+    """
+    full = T.StructType(
+        list(schema.fields)
+        + [T.StructField(TICK_DATE, T.DateType()), T.StructField(LOAD_COLUMN, T.StringType())]
+    )
+    df = spark.read.schema(full).parquet(table_path(root, name))
+    if load_id is not None:
+        df = df.where(F.col(LOAD_COLUMN) == load_id)
+    return df.select(*schema.fieldNames(), *([TICK_DATE] if with_date else []))
