@@ -82,16 +82,22 @@ def top_symbols_daily(ticks: DataFrame, k: int = 10) -> DataFrame:
 
 
 def symbol_activity(ticks: DataFrame) -> DataFrame:
-    """Per exact symbol: first and last tick time, tick count and active UTC days."""
-    return (
+    """Per exact symbol: first and last tick time, tick count and active UTC days.
+
+    Ticks are first folded to one row per (symbol, day), partially before the
+    shuffle; the per-symbol totals then count those rows as active days, so
+    no distinct aggregate expands the tick rows.
+    """
+    daily = (
         ticks.where(F.col("symbol").isNotNull() & F.col("created_at").isNotNull())
-        .groupBy("symbol")
-        .agg(
-            F.min("created_at").alias("first_at"),
-            F.max("created_at").alias("last_at"),
-            F.count(F.lit(1)).cast("bigint").alias("ticks"),
-            F.count_distinct(utc_date("created_at")).cast("bigint").alias("active_days"),
-        )
+        .groupBy("symbol", utc_date("created_at").alias("day"))
+        .agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi"), F.count(F.lit(1)).alias("n"))
+    )
+    return daily.groupBy("symbol").agg(
+        F.min("lo").alias("first_at"),
+        F.max("hi").alias("last_at"),
+        F.sum("n").cast("bigint").alias("ticks"),
+        F.count(F.lit(1)).cast("bigint").alias("active_days"),
     )
 
 

@@ -21,7 +21,7 @@ from candlekit.sources.schemas import REJECTS, TICKS
 from candlekit.sources.tables import append_table, read_table
 from candlekit.sources.tickstore import append_load, append_ticks, read_loads, read_ticks
 from candlekit.sources.workspace import run_dir
-from candlekit.plans.joins import bounded_broadcast
+from candlekit.operators.joins import bounded_broadcast
 
 
 def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
