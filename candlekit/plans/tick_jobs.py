@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from candlekit.functions.buckets import utc_date
 from candlekit.operators import profiles
 from candlekit.operators.anomalies import flag_price_anomalies
+from candlekit.operators.joins import bounded_broadcast
 from candlekit.operators.quotes import split_complete
 from candlekit.sources.schemas import REJECTS, TICKS
 from candlekit.sources.tables import append_table, read_table, table_path
@@ -92,9 +93,12 @@ def asset_symbol_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("_n") > 1)
         .drop("_n")
     )
+    # Conflicting symbols number at most the listed assets: broadcast them after
+    # a size check, so ticks are filtered where they lie and never shuffled by symbol.
+    shared = bounded_broadcast(conflicts.select("symbol"), max_rows=1_000_000)
     counts = (
         _ticks(spark, tables_dir)
-        .join(conflicts.select("symbol"), "symbol", "left_semi")
+        .join(shared, "symbol", "left_semi")
         .groupBy("symbol")
         .agg(F.count(F.lit(1)).alias("ticks"))
     )
@@ -151,7 +155,7 @@ def compact_ticks(
 ) -> DataFrame:
     """Rewrite ``ticks`` into table ``ticks_by_date`` partitioned by UTC ``tick_date``.
 
-    Rows are range-partitioned on ``(tick_date, created_at)``, so each task
+    Rows are range-partitioned on ``(tick_date, created_at, row id)``, so each task
     writes a time slice of one or two dates and files come out sorted by
     time (tight min/max statistics for later pruning); a hot date is spread
     over as many tasks as its size needs, never one.  The new layout is
@@ -161,9 +165,14 @@ def compact_ticks(
     dated = ticks.withColumn("tick_date", utc_date("created_at"))
     n_in = dated.count()
     path = table_path(out_root, "ticks_by_date")
+    # The row id breaks ties, so even one timestamp repeated across a third of
+    # the table is cut into many ranges.  It is deterministic for a given scan,
+    # so a retried stage partitions its rows the same way.
     (
-        dated.repartitionByRange("tick_date", "created_at")
+        dated.withColumn("_row", F.monotonically_increasing_id())
+        .repartitionByRange("tick_date", "created_at", "_row")
         .sortWithinPartitions("tick_date", "created_at")
+        .drop("_row")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("maxRecordsPerFile", rows_per_file)
