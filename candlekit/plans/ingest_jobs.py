@@ -127,11 +127,19 @@ def watched_asset_ticks(spark: SparkSession, tables_dir: str, out_root: str | No
 
 
 def ingest_row_count(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """One ``crypto_rows`` point per accepted response row; the points are appended."""
+    """One ``crypto_rows`` point per accepted response row, appended to the metric table.
+
+    The points go to ``metric_points`` (measurement, tags, fields, time);
+    the returned rows flatten them and keep the response's ``payload_id``.
+    """
     out_root = out_root or run_dir(spark, "ingest_row_count")
-    counts = quotes.ingest_counts(quotes.decode_responses(_payloads(spark, tables_dir)))
-    flat = flat_ingest_points(counts)
-    append_table(flat, out_root, "crypto_rows_points")
+    decoded = quotes.decode_responses(_payloads(spark, tables_dir)).drop("body")
+    counts = quotes.ingest_counts(decoded).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        append_table(ingest_points(counts), out_root, "metric_points")
+        append_table(flat_ingest_points(counts), out_root, "crypto_rows_points")
+    finally:
+        counts.unpersist()
     return spark.read.schema(
         "payload_id bigint, measurement string, host string, rows bigint, time timestamp"
     ).parquet(f"{out_root}/crypto_rows_points.parquet")
