@@ -20,7 +20,7 @@ from candlekit.operators.metrics import DEFAULT_TAGS, flat_ingest_points, ingest
 from candlekit.sources.schemas import REJECTS, TICKS
 from candlekit.sources.tables import append_table, read_table
 from candlekit.sources.tickstore import append_load, append_ticks, read_loads, read_ticks
-from candlekit.sources.workspace import run_dir
+from candlekit.sources.workspace import run_dir, shared_dir
 from candlekit.operators.joins import bounded_broadcast
 
 
@@ -192,16 +192,15 @@ def merge_by_payload(spark: SparkSession, payloads: DataFrame, store_root: str,
     schema = T.StructType([T.StructField("payload_id", T.LongType())] + list(TICKS.fields))
     known_ids = _existing_ids(spark, store_root)
     fresh = payloads.join(known_ids, "payload_id", "left_anti").dropDuplicates(["payload_id"])
-    decoded = quotes.keep_rejected_bodies(quotes.decode_responses(fresh)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        append_load(quotes.accepted_ticks(decoded, keep=["payload_id"]), store_root, "ticks_by_payload", load_id)
-        append_load(quotes.response_rejects(decoded), store_root, "payload_rejects", load_id)
-        append_load(
-            ingest_points(quotes.ingest_counts(decoded)), store_root, "payload_points", load_id
-        )
-        append_load(decoded.select("payload_id"), store_root, "payload_ids", load_id)
-    finally:
-        decoded.unpersist()
+    # The job appends to the id table it anti-joins against.  A reliable checkpoint
+    # (in the shared checkpoint folder) fixes the fresh rows before any write, so a
+    # recomputation after a lost executor can never see the ids this run adds.
+    shared_dir(spark)
+    decoded = quotes.keep_rejected_bodies(quotes.decode_responses(fresh)).checkpoint(eager=True)
+    append_load(quotes.accepted_ticks(decoded, keep=["payload_id"]), store_root, "ticks_by_payload", load_id)
+    append_load(quotes.response_rejects(decoded), store_root, "payload_rejects", load_id)
+    append_load(ingest_points(quotes.ingest_counts(decoded)), store_root, "payload_points", load_id)
+    append_load(decoded.select("payload_id"), store_root, "payload_ids", load_id)
     return read_loads(spark, store_root, "ticks_by_payload", schema)
 
 
