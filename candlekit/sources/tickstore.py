@@ -35,10 +35,15 @@ def append_load(df: DataFrame, root: str, name: str, load_id: str) -> str:
     return path
 
 
-def read_loads(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """Every row of every load, with the declared columns only."""
+def read_loads(
+    spark: SparkSession, root: str, name: str, schema: T.StructType, load_id: str | None = None
+) -> DataFrame:
+    """Every row of every load (or of load ``load_id`` only), with the declared columns."""
     full = T.StructType(list(schema.fields) + [T.StructField(LOAD_COLUMN, T.StringType())])
-    return spark.read.schema(full).parquet(table_path(root, name)).select(*schema.fieldNames())
+    df = spark.read.schema(full).parquet(table_path(root, name))
+    if load_id is not None:
+        df = df.where(F.col(LOAD_COLUMN) == load_id)
+    return df.select(*schema.fieldNames())
 
 
 TICK_DATE = "tick_date"
