@@ -56,20 +56,39 @@ def append_ticks(df: DataFrame, root: str, load_id: str, name: str = "ticks") ->
     rewritten load replaces exactly the ``(tick_date, load_id)`` partitions
     it writes, so replaying an identical load stores nothing twice.
     """
+    from pyspark.sql import Observation
+
     from candlekit.functions.buckets import utc_date
 
     path = table_path(root, name)
+    # The load's row count and latest tick are observed while it is written (no
+    # extra pass) and kept in ``<name>_counts``, one row per load, so totals
+    # never need a scan of the whole store.
+    seen = Observation()
     (
-        df.withColumn(TICK_DATE, utc_date("created_at"))
+        df.observe(seen, F.count(F.lit(1)).alias("rows"), F.max("created_at").alias("latest"))
+        .withColumn(TICK_DATE, utc_date("created_at"))
         .withColumn(LOAD_COLUMN, F.lit(str(load_id)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(TICK_DATE, LOAD_COLUMN)
         .parquet(path)
     )
+    metrics = seen.get
+    summary = df.sparkSession.createDataFrame([(metrics.get("rows", 0), metrics.get("latest"))], LOAD_COUNTS)
+    append_load(summary, root, f"{name}_counts", load_id)
     return path
 
 
+# One row per load of a tick table: its rows and its latest tick time.
+LOAD_COUNTS = T.StructType([T.StructField("rows", T.LongType()), T.StructField("latest", T.TimestampType())])
+
+
+def read_load_counts(spark: SparkSession, root: str, name: str = "ticks") -> DataFrame:
+    """Row count and latest tick time of every load of tick table ``name``."""
+    return read_loads(spark, root, f"{name}_counts", LOAD_COUNTS)
+
+
 def read_ticks(
     spark: SparkSession,
     root: str,
