@@ -82,6 +82,10 @@ def test_refresh_rerun_is_idempotent(spark, scratch):
     assert refresh.store_ticks(spark, scratch).count() == len(BOUNDARY) + 1
     points = refresh.read_loads(spark, scratch, "metric_points", refresh.METRIC_POINTS).collect()
     assert collections.Counter(p.measurement for p in points) == {"crypto_rows": 1, "rates_monitor": 1}
+    (monitor,) = [p for p in points if p.measurement == "rates_monitor"]
+    assert dict(monitor.fields) == {
+        "ticks": len(BOUNDARY) + 1, "ohlc5m": 5, "ohlc15m": 4, "ohlc30m": 3, "ohlc1h": 3, "ohlc4h": 3, "ohlc1d": 2
+    }
 
 
 def test_backfill_resumes_without_rewriting(spark, scratch):
