@@ -184,12 +184,33 @@ def compact_ticks(
     n_out = written.count()
     if n_out != n_in:
         raise RuntimeError(f"compacted table has {n_out} rows, source has {n_in}; old files must stay in use")
-    append_table(
-        spark.createDataFrame([(path, n_out)], "layout string, rows long"), out_root, "compaction_log"
-    )
+    logged = spark.createDataFrame([(path, n_out)], "layout string, rows long")
+    append_table(logged.withColumn("compacted_at", F.current_timestamp()), out_root, "compaction_log")
     return written.select("symbol", "price", "created_at", "tick_date")
 
 
+def current_tick_layout(spark: SparkSession, out_root: str, fallback: str) -> str:
+    """Path readers should use for the tick table: the latest counted compaction, else ``fallback``.
+
+    A compaction is logged only after its row count matched the source, so
+    switching readers through this log retires the old files only once the
+    new layout is complete.  The log has one row per compaction.
+    """
+    log = table_path(out_root, "compaction_log")
+    try:
+        rows = (
+            spark.read.schema("layout string, rows long, compacted_at timestamp")
+            .parquet(log)
+            .orderBy(F.col("compacted_at").desc())
+            .take(1)
+        )
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return fallback
+        raise
+    return rows[0].layout if rows else fallback
+
+
 def tick_compaction(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Compact the tick table into one partition per UTC tick date."""
     out_root = out_root or run_dir(spark, "tick_compaction")

@@ -95,3 +95,15 @@ def test_backfill_resumes_without_rewriting(spark, scratch):
     assert refresh.backfill_candles(spark, ticks, scratch) == []
     got = sorted(map(tuple, refresh.read_candle_store(spark, scratch).collect()))
     assert got == sorted(map(tuple, ohlc_all(ticks).collect()))
+
+
+def test_compaction_switches_layout_only_after_count(spark, scratch):
+    from candlekit.plans import tick_jobs
+
+    ticks = spark.createDataFrame(BOUNDARY + [("BTC", 1.0, None), ("BTC", 1.0, None)], TICKS)
+    assert tick_jobs.current_tick_layout(spark, scratch, "old") == "old"
+    out = tick_jobs.compact_ticks(spark, ticks, scratch)
+    assert out.count() == len(BOUNDARY) + 2
+    assert out.where(F.col("tick_date").isNull()).count() == 2
+    layout = tick_jobs.current_tick_layout(spark, scratch, "old")
+    assert layout.endswith("ticks_by_date.parquet")
