@@ -166,6 +166,25 @@ def ingest_counts(decoded: DataFrame) -> DataFrame:
     )
 
 
+def restrict_to_id_list(decoded: DataFrame, ids: list[str]) -> DataFrame:
+    """Each response's ``data`` limited to the asset keys in ``ids``, with its status recomputed.
+
+    For a bounded id list (the configured asset list): the keys are tested
+    against an in-list that Spark turns into a hash set, inside the row, so
+    restricting, validating and rejecting stay narrow, with no join and no
+    shuffle.  Records outside the ids never cause a reject.  A ``data``
+    object that did not decode keeps its ``bad_quote`` status.
+    """
+    kept = F.map_filter("data", lambda key, _: key.isin(list(ids)))
+    status = (
+        F.when(F.col("status") == NO_DATA, F.lit(NO_DATA))
+        .when(F.col("data").isNull(), F.lit(BAD_QUOTE))
+        .when(F.forall(F.map_values(kept), _record_ok), F.lit(ACCEPTED))
+        .otherwise(F.lit(BAD_QUOTE))
+    )
+    return decoded.withColumn("status", status).withColumn("data", kept)
+
+
 def restrict_to_ids(decoded: DataFrame, ids: DataFrame) -> DataFrame:
     """Records of each response limited to asset ids in ``ids`` (column ``asset_key``).
 

@@ -86,14 +86,48 @@ def watched_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Largest id list restricted inside each row; longer lists are joined instead.
+MAX_ID_LIST = 100_000
+
+
 def watched_asset_ticks(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Ticks of the watched asset ids only, as the quote request's id list would return.
 
     A response is judged on its kept records only.  Returns ``payload_id,
     asset_id, symbol, price, created_at``; ticks and rejects are written.
+    The watched list is an asset list of bounded size: when its count is
+    within :data:`MAX_ID_LIST` the restriction happens inside each row
+    (``operators.quotes.restrict_to_id_list``), so the job has no shuffle;
+    otherwise records are joined to the ids and judged per response.
     """
     out_root = out_root or run_dir(spark, "watched_asset_ticks")
-    ids = bounded_broadcast(watched_ids(spark, tables_dir).select("asset_key"), max_rows=1_000_000)
+    watched = watched_ids(spark, tables_dir).select("asset_key")
+    if watched.count() <= MAX_ID_LIST:
+        ids = [r.asset_key for r in watched.collect()]
+        return _watched_ticks_in_rows(spark, tables_dir, out_root, ids)
+    return _watched_ticks_by_join(spark, tables_dir, out_root, watched)
+
+
+_WATCHED_TICKS = "payload_id bigint, asset_id bigint, symbol string, price double, created_at timestamp"
+
+
+def _watched_ticks_in_rows(spark: SparkSession, tables_dir: str, out_root: str, ids: list[str]) -> DataFrame:
+    decoded = quotes.decode_responses(_payloads(spark, tables_dir))
+    restricted = quotes.keep_rejected_bodies(quotes.restrict_to_id_list(decoded, ids))
+    restricted = restricted.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ticks = quotes.accepted_ticks(restricted, keep=["payload_id", "asset_key"]).select(
+            "payload_id", F.col("asset_key").cast("bigint").alias("asset_id"), "symbol", "price", "created_at"
+        )
+        append_table(ticks, out_root, "watched_ticks")
+        append_table(quotes.response_rejects(restricted), out_root, "rejects")
+    finally:
+        restricted.unpersist()
+    return spark.read.schema(_WATCHED_TICKS).parquet(f"{out_root}/watched_ticks.parquet")
+
+
+def _watched_ticks_by_join(spark: SparkSession, tables_dir: str, out_root: str, watched: DataFrame) -> DataFrame:
+    ids = bounded_broadcast(watched, max_rows=1_000_000)
     # A response rejected on its watched records is rejected on all of them too,
     # so only bodies of responses rejected as a whole are ever written out.
     decoded = quotes.keep_rejected_bodies(quotes.decode_responses(_payloads(spark, tables_dir)))
@@ -121,9 +155,7 @@ def watched_asset_ticks(spark: SparkSession, tables_dir: str, out_root: str | No
     finally:
         decoded.unpersist()
         kept.unpersist()
-    return spark.read.schema(
-        "payload_id bigint, asset_id bigint, symbol string, price double, created_at timestamp"
-    ).parquet(f"{out_root}/watched_ticks.parquet")
+    return spark.read.schema(_WATCHED_TICKS).parquet(f"{out_root}/watched_ticks.parquet")
 
 
 def ingest_row_count(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
