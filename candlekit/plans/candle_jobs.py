@@ -28,23 +28,28 @@ from candlekit.sources.tables import overwrite_table, read_table
 from candlekit.sources.workspace import run_dir
 
 
-def write_candle_tables(candles: DataFrame, out_root: str, timeframes=TIMEFRAMES) -> DataFrame:
-    """Replace one sorted candle table per timeframe from a frame with ``timeframe``.
-
-    The ordered candles are persisted for the duration of the writes, so the
-    ticks are read, aggregated and range-sorted once for all tables; a lost
-    executor's share is recomputed from lineage.  Returns the union of the tables as written.
+def write_candle_tables(candles: DataFrame, out_root: str, timeframes=TIMEFRAMES, sort: bool = True) -> DataFrame:
+    """Replace one candle table per timeframe from a frame with ``timeframe``.
+
+    With ``sort`` each table is written sorted by symbol, then newest candle
+    first: one range shuffle orders all timeframes at once, and each table is
+    then a contiguous run of sorted partitions, written without another
+    shuffle.  Without it the candles are written as computed, which spares
+    a global sort of very large tables.  Either way the frame is persisted
+    for the duration of the writes, so the ticks are read and aggregated
+    once for all tables; a lost executor's share is recomputed from lineage.
+    Returns the union of the tables as written.
     """
-    order = [F.col("timeframe"), F.col("symbol").asc(), F.col("timestamp").desc()]
-    # One range shuffle orders all timeframes at once; each table is then a
-    # contiguous run of sorted partitions, written without another shuffle.
-    ordered = candles.repartitionByRange(*order).sortWithinPartitions(*order).persist(StorageLevel.MEMORY_AND_DISK)
+    if sort:
+        order = [F.col("timeframe"), F.col("symbol").asc(), F.col("timestamp").desc()]
+        candles = candles.repartitionByRange(*order).sortWithinPartitions(*order)
+    kept = candles.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name, _ in timeframes:
-            table = ordered.where(F.col("timeframe") == name).drop("timeframe")
+            table = kept.where(F.col("timeframe") == name).drop("timeframe")
             overwrite_table(table, out_root, table_for(name))
     finally:
-        ordered.unpersist()
+        kept.unpersist()
     return read_candle_tables(candles.sparkSession, out_root, timeframes)
 
 
@@ -117,10 +122,14 @@ def rebuild_all_timeframes(
 
 
 def rebuild_every_symbol(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Candles of every symbol at all six timeframes; one table per timeframe."""
+    """Candles of every symbol at all six timeframes; one table per timeframe.
+
+    These tables grow with the number of symbols, so they are written
+    without a global sort.
+    """
     out_root = out_root or run_dir(spark, "ohlc_every_symbol")
     candles = ohlc_all(read_table(spark, tables_dir, "ticks"), symbol=None)
-    return write_candle_tables(candles, out_root)
+    return write_candle_tables(candles, out_root, sort=False)
 
 
 def unshifted_candles(spark: SparkSession, tables_dir: str, symbol: str | None = DEFAULT_SYMBOL) -> DataFrame:
