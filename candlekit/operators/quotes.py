@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from candlekit.functions.buckets import to_second
 
 # Only the fields the job reads are declared; other fields and currencies are skipped
-# by the parser.  Price is read as text so that numeric strings survive decoding.
-BODY_SCHEMA = "struct<data: map<string, struct<symbol: string, quote: struct<USD: struct<price: string>>>>>"
+# by the parser.  Price is read as text so that numeric strings survive decoding; the
+# symbol is kept as a variant so that only a JSON string counts as a symbol.
+BODY_SCHEMA = "struct<data: map<string, struct<symbol: variant, quote: struct<USD: struct<price: string>>>>>"
 
 ACCEPTED = "accepted"
 NO_DATA = "no_data"
@@ -37,8 +38,14 @@ def _record_price(rec: Column) -> Column:
     return rec["quote"]["USD"]["price"].try_cast("double")
 
 
+def record_symbol(rec: Column) -> Column:
+    """The record's symbol when it is a JSON string; NULL for a number, object, null or none."""
+    symbol = rec["symbol"]
+    return F.when(F.schema_of_variant(symbol) == F.lit("STRING"), F.variant_get(symbol, "$", "string"))
+
+
 def _record_ok(rec: Column) -> Column:
-    return rec["symbol"].isNotNull() & _record_price(rec).isNotNull()
+    return record_symbol(rec).isNotNull() & _record_price(rec).isNotNull()
 
 
 def _data_is_object(body: Column) -> Column:
@@ -90,7 +97,7 @@ def quote_entries(payloads: DataFrame) -> DataFrame:
         "payload_id",
         "fetched_at",
         "asset_key",
-        F.col("rec.symbol").alias("symbol"),
+        record_symbol(F.col("rec")).alias("symbol"),
         _record_price(F.col("rec")).alias("usd_price"),
     )
 
@@ -109,7 +116,7 @@ def accepted_ticks(decoded: DataFrame, keep: list[str] | None = None) -> DataFra
     )
     return exploded.select(
         *keep,
-        F.col("rec.symbol").alias("symbol"),
+        record_symbol(F.col("rec")).alias("symbol"),
         _record_price(F.col("rec")).alias("price"),
         to_second("fetched_at").alias("created_at"),
     )

@@ -138,7 +138,7 @@ def _watched_ticks_by_join(spark: SparkSession, tables_dir: str, out_root: str,
         ticks = kept.where(F.col("status") == quotes.ACCEPTED).select(
             "payload_id",
             F.col("asset_key").cast("bigint").alias("asset_id"),
-            F.col("rec.symbol").alias("symbol"),
+            quotes.record_symbol(F.col("rec")).alias("symbol"),
             F.col("rec.quote.USD.price").try_cast("double").alias("price"),
             to_second("fetched_at").alias("created_at"),
         )

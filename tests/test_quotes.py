@@ -30,6 +30,9 @@ CASES = [
     ('{"data":{"1":{"symbol":"X","quote":{"USD":{"price":"1e-05"}}}}}', "accepted", 1),
     ('{"data":{"1":"x","2":{"symbol":"B","quote":{"USD":{"price":1}}}}}', "bad_quote", 0),
     ('{"data":{"1":{"symbol":"BTC","quote":{"USD":{"price":1}}}', "no_data", 0),
+    ('{"data":{"1":{"symbol":123,"quote":{"USD":{"price":1}}}}}', "bad_quote", 0),
+    ('{"data":{"1":{"symbol":{"a":"BTC"},"quote":{"USD":{"price":1}}}}}', "bad_quote", 0),
+    ('{"data":{"1":{"symbol":"\\u00c9TH ","quote":{"USD":{"price":true}}}}}', "bad_quote", 0),
 ]
 
 
