@@ -28,7 +28,7 @@ def price_levels(ticks: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-# Largest reference table (one row per symbol and day) that is broadcast to the tick scan.
+# Largest table of typical levels (one row per symbol and day) that is broadcast to the tick scan.
 MAX_BROADCAST_LEVELS = 2_000_000
 
 
@@ -38,7 +38,7 @@ def flag_price_anomalies(ticks: DataFrame, threshold: float = 0.5, min_ticks: in
     ``deviation`` is ``log10(price / ref_price)`` (NULL for unusable prices);
     ``reason`` is ``not_positive``, ``nan`` or ``scale``.
 
-    The reference levels have one row per symbol and day.  When their count
+    The typical levels have one row per symbol and day.  When their count
     is within :data:`MAX_BROADCAST_LEVELS` they are broadcast, and the ticks
     are scored where they lie, with no shuffle of the tick table; beyond it
     Spark joins by shuffle, with adaptive skew handling for a hot symbol.
@@ -56,7 +56,7 @@ def flag_price_anomalies(ticks: DataFrame, threshold: float = 0.5, min_ticks: in
         F.when(F.col("n") >= min_ticks, F.col("median")).otherwise(F.col("symbol_median")).alias("ref_price"),
     )
     dated = complete_ticks(ticks).withColumn("tick_date", utc_date("created_at"))
-    # Materialise the small reference table once in the shared checkpoint folder,
+    # Materialise the small table of typical levels once in the shared checkpoint folder,
     # so that sizing it and joining it do not aggregate the ticks twice.
     shared_dir(ticks.sparkSession)
     typical = bounded_broadcast(typical.checkpoint(eager=True), MAX_BROADCAST_LEVELS)
