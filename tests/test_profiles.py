@@ -80,3 +80,24 @@ def test_anomaly_model_finds_injected_scale_errors(spark):
             rows.append((sym, p, ts))
     flagged = {(r.symbol, r.created_at) for r in flag_price_anomalies(spark.createDataFrame(rows, TICKS)).collect()}
     assert flagged == injected
+
+
+def test_anomaly_model_recall_on_real_ticks_with_injected_errors(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from candlekit.sources.tables import read_table
+
+    ticks = read_table(spark, f"{data_dir}/sf0.01", "ticks").withColumn("_row", F.monotonically_increasing_id())
+    # Corrupt every 97th usable tick by a factor of 1,000 or 1/1,000, as a bad feed would.
+    usable = F.col("price").isNotNull() & (F.col("price") > 0) & ~F.isnan("price") & F.col("symbol").isNotNull() & F.col("created_at").isNotNull()
+    hit = usable & (F.col("_row") % 97 == 13)
+    factor = F.when(F.col("_row") % 2 == 0, F.lit(1000.0)).otherwise(F.lit(0.001))
+    corrupted = ticks.withColumn("injected", hit).withColumn("price", F.when(hit, F.col("price") * factor).otherwise(F.col("price")))
+    flagged = flag_price_anomalies(corrupted.drop("injected", "_row"))
+    keys = ["symbol", "created_at", "price"]
+    injected = corrupted.where("injected").select(*keys)
+    caught = injected.join(flagged.select(*keys).distinct(), keys, "left_semi").count()
+    total = injected.count()
+    assert total > 500 and caught / total >= 0.98
+    # Untouched ticks are rarely flagged: the table's own bad prices are a small share.
+    assert flagged.count() - caught <= 0.01 * ticks.count()
