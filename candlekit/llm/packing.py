@@ -208,6 +208,19 @@ def packed(pieces: DataFrame, window: int = WINDOW, grain: int = GRAIN) -> DataF
     )
 
 
+def packed_sequences(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -> DataFrame:
+    """Every piece of every document with its token ids, its sequence and its place there.
+
+    The ids lie in a written table while windows are planned from the lengths
+    alone, and join the plan at the end.
+    """
+    pieces = written(tokenised_pieces(docs, tokenizer_path, window), "pieces")
+    key = ["doc_id", "start", "ids_crc32"]
+    ids = pieces.select(*[F.col(c).alias(f"_{c}") for c in key], "ids").dropDuplicates([f"_{c}" for c in key])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
+    return packed(pieces.drop("ids"), window).join(ids, same).drop(*[f"_{c}" for c in key])
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document lies among sequences of at most 2048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
