@@ -127,10 +127,12 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     sketch = spark.sparkContext.broadcast(merged_sketch(found))
     again = written(found.mapInPandas(estimated, STRETCHES), "estimated")
     key = ["anchor", "c1", "c2", "n"]
-    kinds = again.groupBy(*key).agg(F.min("doc_id").alias("first"))
+    # Grouped sides are written before they join, so that Spark can split a common key's rows among tasks.
+    kinds = written(again.groupBy(*key).agg(F.min("doc_id").alias("first")), "kinds")
     several = kinds.groupBy("anchor").agg((F.count("*") > 1).alias("several"))
+    kinds = written(kinds.join(written(several, "several"), "anchor"), "kinds")
     known = written(
-        again.join(kinds.join(several, "anchor"), key)
+        again.join(kinds, key)
         .filter("doc_id > first OR several")
         .select("doc_id", F.struct("start", "n").alias("span"), (F.col("doc_id") > F.col("first")).alias("repeated")),
         "known",
@@ -138,7 +140,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     open_spans = known.filter("NOT repeated").groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
     windows = written(docs.join(open_spans, "doc_id").mapInPandas(single, "h1 long, h2 long, doc_id long, start int"), "windows")
     firsts = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    more = windows.join(firsts, ["h1", "h2"]).filter("doc_id > first").select("doc_id", F.struct("start", F.lit(1).alias("n")).alias("span"))
+    more = windows.join(written(firsts, "firsts"), ["h1", "h2"]).filter("doc_id > first").select("doc_id", F.struct("start", F.lit(1).alias("n")).alias("span"))
     return known.filter("repeated").select("doc_id", "span").union(more).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 
 
