@@ -123,10 +123,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     """
     docs = docs.select("doc_id", "text").filter("doc_id IS NOT NULL")
     signed = written(signatures(docs), "signatures")
-    texts = signed.groupBy("k1", "k2").agg(F.min("doc_id").alias("first"), F.any_value("bands").alias("bands"))
+    # Grouped sides are written before they join, so that Spark can split a common key's rows among tasks.
+    texts = written(signed.groupBy("k1", "k2").agg(F.min("doc_id").alias("first"), F.any_value("bands").alias("bands")), "texts")
     buckets = written(texts.select("first", F.posexplode("bands").alias("band", "hash")), "buckets")
     ends = buckets.groupBy("band", "hash").agg(F.min("first").alias("a"), F.max("first").alias("z")).filter("a < z")
-    members = written(buckets.join(ends, ["band", "hash"]).select("a", "z", F.col("first").alias("b")).distinct(), "members")
+    members = written(buckets.join(written(ends, "ends"), ["band", "hash"]).select("a", "z", F.col("first").alias("b")).distinct(), "members")
     links = written(verified(members.filter("a <> b").select("a", "b").distinct(), docs, similarity), "links")
     unlike = members.filter("a <> b AND b <> z").join(links, ["a", "b"], "left_anti")
     more = verified(unlike.select(F.col("z").alias("a"), "b").distinct(), docs, similarity)
