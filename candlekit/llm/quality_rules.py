@@ -22,7 +22,7 @@ BUCKETS = 1 << 14
 #: Trusted documents that the target model is fitted on, at most.
 TRUSTED_DOCS = 20_000
 #: Features the corpus model counts for in the target model, so that a small trusted sample says little.
-PRIOR_FEATURES = 1_000
+PRIOR_FEATURES = 50_000
 #: Lowest log-likelihood ratio per feature of a document that is kept.
 THRESHOLD = -0.25
 MIN_WORDS = 50
