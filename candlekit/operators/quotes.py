@@ -12,7 +12,7 @@ An accepted response yields one tick per record (a key repeated inside
 ``data`` yields one tick per occurrence), stamped with ``fetched_at``
 truncated to the second so that replays give identical ticks.
 
-Decoding is one ``from_json`` per body into a declared schema; validation
+Decoding is a ``from_json`` per body into a declared schema; validation
 uses higher-order functions over the decoded map, so everything runs inside
 the JVM with no Python per row and no shuffle.
 """
@@ -27,15 +27,23 @@ from candlekit.functions.buckets import to_second
 # Only the fields the job reads are declared; other fields and currencies are skipped
 # by the parser.  Price is read as text so that numeric strings survive decoding; the
 # symbol is kept as a variant so that only a JSON string counts as a symbol.
-BODY_SCHEMA = "struct<data: map<string, struct<symbol: variant, quote: struct<USD: struct<price: string>>>>>"
+_RECORD = "struct<symbol: variant, quote: struct<USD: struct<price: string>>>"
+BODY_SCHEMA = f"array<struct<data: map<string, {_RECORD}>>>"
+# The same with records of any shape, for bodies in which some record is not an object.
+ANY_BODY_SCHEMA = "array<struct<data: map<string, variant>>>"
+STRICT = {"allowSingleQuotes": "false"}
+
+# Digits with an optional point and exponent, or the names of the special floats.
+NUMBER = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf(inity)?)\s*$"
 
 ACCEPTED = "accepted"
 NO_DATA = "no_data"
 BAD_QUOTE = "bad_quote"
 
 
-def _record_price(rec: Column) -> Column:
-    return rec["quote"]["USD"]["price"].try_cast("double")
+def record_price(rec: Column) -> Column:
+    price = rec["quote"]["USD"]["price"]
+    return F.when(price.rlike(NUMBER), price.try_cast("double"))
 
 
 def record_symbol(rec: Column) -> Column:
@@ -45,12 +53,29 @@ def record_symbol(rec: Column) -> Column:
 
 
 def _record_ok(rec: Column) -> Column:
-    return record_symbol(rec).isNotNull() & _record_price(rec).isNotNull()
+    return record_symbol(rec).isNotNull() & record_price(rec).isNotNull()
+
 
+def _data(body: Column) -> Column:
+    """The ``data`` map of ``body`` when that is exactly one JSON object, else NULL.
+
+    The body is parsed as the only element of an array, so text or a second
+    value after the object is not ignored.  Only when the records do not fit
+    the declared struct are they decoded one by one.
+    """
+    wrapped = F.concat(F.lit("["), body, F.lit("]"))
 
-def _data_is_object(body: Column) -> Column:
-    """True when ``body.data`` is a JSON object, whatever its records hold."""
-    return F.json_object_keys(F.get_json_object(body, "$.data")).isNotNull()
+    def only(schema: str) -> Column:
+        parsed = F.from_json(wrapped, schema, STRICT)
+        return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))["data"])
+
+    def record(_: Column, value: Column) -> Column:
+        price = F.struct(F.try_variant_get(value, "$.quote.USD.price", "string").alias("price"))
+        return F.struct(
+            F.try_variant_get(value, "$.symbol", "variant").alias("symbol"), F.struct(price.alias("USD")).alias("quote")
+        )
+
+    return F.coalesce(only(BODY_SCHEMA), F.transform_values(only(ANY_BODY_SCHEMA), record))
 
 
 def decode_responses(payloads: DataFrame) -> DataFrame:
@@ -59,17 +84,12 @@ def decode_responses(payloads: DataFrame) -> DataFrame:
     ``status`` is ``accepted``, ``no_data`` or ``bad_quote``.  Every input row
     stays, repeated rows included; other columns pass through.
     """
-    parsed = F.from_json(F.col("body"), BODY_SCHEMA)
-    decoded = payloads.withColumn("_parsed", parsed).withColumn("data", F.col("_parsed.data"))
     status = (
-        F.when(F.col("_parsed").isNull(), F.lit(NO_DATA))
-        # A data object whose records do not fit the schema (a record that is not an
-        # object) decodes to NULL; look at the raw text to tell it from a missing one.
-        .when(F.col("data").isNull(), F.when(_data_is_object(F.col("body")), BAD_QUOTE).otherwise(NO_DATA))
+        F.when(F.col("data").isNull(), F.lit(NO_DATA))
         .when(F.forall(F.map_values("data"), _record_ok), F.lit(ACCEPTED))
         .otherwise(F.lit(BAD_QUOTE))
     )
-    return decoded.withColumn("status", status).drop("_parsed")
+    return payloads.withColumn("data", _data(F.col("body"))).withColumn("status", status)
 
 
 def keep_rejected_bodies(decoded: DataFrame) -> DataFrame:
@@ -98,7 +118,7 @@ def quote_entries(payloads: DataFrame) -> DataFrame:
         "fetched_at",
         "asset_key",
         record_symbol(F.col("rec")).alias("symbol"),
-        _record_price(F.col("rec")).alias("usd_price"),
+        record_price(F.col("rec")).alias("usd_price"),
     )
 
 
@@ -117,7 +137,7 @@ def accepted_ticks(decoded: DataFrame, keep: list[str] | None = None) -> DataFra
     return exploded.select(
         *keep,
         record_symbol(F.col("rec")).alias("symbol"),
-        _record_price(F.col("rec")).alias("price"),
+        record_price(F.col("rec")).alias("price"),
         to_second("fetched_at").alias("created_at"),
     )
 
@@ -176,43 +196,15 @@ def ingest_counts(decoded: DataFrame) -> DataFrame:
 def restrict_to_id_list(decoded: DataFrame, ids: list[str]) -> DataFrame:
     """Each response's ``data`` limited to the asset keys in ``ids``, with its status recomputed.
 
-    For a bounded id list (the configured asset list): the keys are tested
-    against an in-list that Spark turns into a hash set, inside the row, so
-    restricting, validating and rejecting stay narrow, with no join and no
-    shuffle.  Records outside the ids never cause a reject.  A ``data``
-    object that did not decode keeps its ``bad_quote`` status.
+    ``ids`` is the list a quote request names.  The keys are tested against
+    an in-list that Spark turns into a hash set, inside the row, so
+    restricting, validating and rejecting need no join and no shuffle.
+    Records outside the ids never cause a reject, whatever they hold.
     """
     kept = F.map_filter("data", lambda key, _: key.isin(list(ids)))
     status = (
-        F.when(F.col("status") == NO_DATA, F.lit(NO_DATA))
-        .when(F.col("data").isNull(), F.lit(BAD_QUOTE))
+        F.when(kept.isNull(), F.lit(NO_DATA))
         .when(F.forall(F.map_values(kept), _record_ok), F.lit(ACCEPTED))
         .otherwise(F.lit(BAD_QUOTE))
     )
     return decoded.withColumn("status", status).withColumn("data", kept)
-
-
-def restrict_to_ids(decoded: DataFrame, ids: DataFrame) -> DataFrame:
-    """Records of each response limited to asset ids in ``ids`` (column ``asset_key``).
-
-    The status is recomputed over the kept records only, so records outside
-    the ids never cause a reject.  Returns one row per kept record of every
-    response whose ``data`` is an object, plus ``status`` for its response.
-    The id list is joined as a broadcast only after its size is checked by
-    the caller; the per-response decision is a window over ``payload_id``,
-    whose copies are equal rows and so share one decision.
-    """
-    from pyspark.sql import Window
-
-    with_data = decoded.where(F.col("status") != NO_DATA)
-    entries = with_data.select(
-        "payload_id", "fetched_at", "status", F.explode("data").alias("asset_key", "rec")
-    )
-    kept = entries.join(ids, "asset_key", "left_semi")
-    per_response = Window.partitionBy("payload_id")
-    return kept.withColumn(
-        "status",
-        F.when(F.min(_record_ok(F.col("rec")).cast("int")).over(per_response) == 1, F.lit(ACCEPTED)).otherwise(
-            F.lit(BAD_QUOTE)
-        ),
-    )

@@ -10,17 +10,26 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candlekit.functions.buckets import to_second, utc_date, utc_hour, utc_literal
 from candlekit.operators import quotes
 from candlekit.operators.candles import DEFAULT_SYMBOL, ohlc_all
 from candlekit.operators.metrics import DEFAULT_TAGS, flat_ingest_points, ingest_points
 from candlekit.sources.schemas import REJECTS, TICKS
-from candlekit.sources.tables import append_table, read_table
-from candlekit.sources.tickstore import append_load, append_ticks, read_loads, read_ticks
-from candlekit.sources.workspace import run_dir, shared_dir
+from candlekit.sources.tables import append_table, read_table, table_path
+from candlekit.sources.tickstore import (
+    LOAD_COLUMN,
+    append_load,
+    append_ticks,
+    new_load_id,
+    read_loads,
+    read_ticks,
+)
+from candlekit.sources.workspace import run_dir
 from candlekit.operators.joins import bounded_broadcast
 
 
@@ -74,8 +83,8 @@ def tick_rejects(spark: SparkSession, tables_dir: str, out_root: str | None = No
     decoded = quotes.decode_responses(_payloads(spark, tables_dir))
     _, null_rejects = quotes.split_complete(read_table(spark, tables_dir, "tick_arrivals"))
     rejects = quotes.response_rejects(decoded).unionByName(null_rejects)
-    append_table(rejects, out_root, "rejects")
-    return read_table(spark, out_root, "rejects", REJECTS)
+    append_load(rejects, out_root, "rejects", new_load_id())
+    return read_loads(spark, out_root, "rejects", REJECTS)
 
 
 def watched_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,8 +95,7 @@ def watched_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Largest id list restricted inside each row; longer lists are joined instead.
-MAX_ID_LIST = 100_000
+_WATCHED_TICKS = "payload_id bigint, asset_id bigint, symbol string, price double, created_at timestamp"
 
 
 def watched_asset_ticks(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
@@ -95,69 +103,26 @@ def watched_asset_ticks(spark: SparkSession, tables_dir: str, out_root: str | No
 
     A response is judged on its kept records only.  Returns ``payload_id,
     asset_id, symbol, price, created_at``; ticks and rejects are written.
-    The watched list is an asset list of bounded size: when its count is
-    within :data:`MAX_ID_LIST` the restriction happens inside each row
-    (``operators.quotes.restrict_to_id_list``), so the job has no shuffle;
-    otherwise records are joined to the ids and judged per response.
+    The watched ids are what a poll names in its request, so they fit a list.
     """
     out_root = out_root or run_dir(spark, "watched_asset_ticks")
-    watched = watched_ids(spark, tables_dir).select("asset_key")
-    if watched.count() <= MAX_ID_LIST:
-        ids = [r.asset_key for r in watched.collect()]
-        return _watched_ticks_in_rows(spark, tables_dir, out_root, ids)
-    return _watched_ticks_by_join(spark, tables_dir, out_root, watched)
-
-
-_WATCHED_TICKS = "payload_id bigint, asset_id bigint, symbol string, price double, created_at timestamp"
-
-
-def _watched_ticks_in_rows(spark: SparkSession, tables_dir: str, out_root: str, ids: list[str]) -> DataFrame:
+    ids = [r.asset_key for r in watched_ids(spark, tables_dir).select("asset_key").collect()]
     decoded = quotes.decode_responses(_payloads(spark, tables_dir))
     restricted = quotes.keep_rejected_bodies(quotes.restrict_to_id_list(decoded, ids))
     restricted = restricted.persist(StorageLevel.MEMORY_AND_DISK)
+    load_id = new_load_id()
     try:
         ticks = quotes.accepted_ticks(restricted, keep=["payload_id", "asset_key"]).select(
             "payload_id", F.col("asset_key").cast("bigint").alias("asset_id"), "symbol", "price", "created_at"
         )
         append_table(ticks, out_root, "watched_ticks")
-        append_table(quotes.response_rejects(restricted), out_root, "rejects")
+        append_ticks(ticks.select(*TICKS.fieldNames()), out_root, load_id)
+        append_load(quotes.response_rejects(restricted), out_root, "rejects", load_id)
     finally:
         restricted.unpersist()
     return spark.read.schema(_WATCHED_TICKS).parquet(f"{out_root}/watched_ticks.parquet")
 
 
-def _watched_ticks_by_join(spark: SparkSession, tables_dir: str, out_root: str, watched: DataFrame) -> DataFrame:
-    ids = bounded_broadcast(watched, max_rows=1_000_000)
-    # A response rejected on its watched records is rejected on all of them too,
-    # so only bodies of responses rejected as a whole are ever written out.
-    decoded = quotes.keep_rejected_bodies(quotes.decode_responses(_payloads(spark, tables_dir)))
-    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
-    kept = decoded
-    try:
-        kept = quotes.restrict_to_ids(decoded, ids).persist(StorageLevel.MEMORY_AND_DISK)
-        ticks = kept.where(F.col("status") == quotes.ACCEPTED).select(
-            "payload_id",
-            F.col("asset_key").cast("bigint").alias("asset_id"),
-            quotes.record_symbol(F.col("rec")).alias("symbol"),
-            F.col("rec.quote.USD.price").try_cast("double").alias("price"),
-            to_second("fetched_at").alias("created_at"),
-        )
-        # One reject per rejected response row: no_data rows come from the decode,
-        # bad_quote ones from the restricted records (a response's copies stay separate).
-        bad_ids = kept.where(F.col("status") == quotes.BAD_QUOTE).select("payload_id").distinct()
-        rejects = quotes.response_rejects(decoded.where(F.col("status") == quotes.NO_DATA)).unionByName(
-            quotes.response_rejects(
-                decoded.join(bad_ids, "payload_id", "left_semi").withColumn("status", F.lit(quotes.BAD_QUOTE))
-            )
-        )
-        append_table(ticks, out_root, "watched_ticks")
-        append_table(rejects, out_root, "rejects")
-    finally:
-        decoded.unpersist()
-        kept.unpersist()
-    return spark.read.schema(_WATCHED_TICKS).parquet(f"{out_root}/watched_ticks.parquet")
-
-
 def ingest_row_count(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """One ``crypto_rows`` point per accepted response row, appended to the metric table.
 
@@ -168,7 +133,7 @@ def ingest_row_count(spark: SparkSession, tables_dir: str, out_root: str | None
     decoded = quotes.decode_responses(_payloads(spark, tables_dir)).drop("body")
     counts = quotes.ingest_counts(decoded).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        append_table(ingest_points(counts), out_root, "metric_points")
+        append_load(ingest_points(counts), out_root, "metric_points", new_load_id())
         append_table(flat_ingest_points(counts), out_root, "crypto_rows_points")
     finally:
         counts.unpersist()
@@ -206,65 +171,80 @@ def payload_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def merge_by_payload(spark: SparkSession, payloads: DataFrame, store_root: str, load_id: str) -> DataFrame:
-    """Idempotent ingest keyed by ``payload_id``: known ids add nothing.
-
-    Copies of a response (equal rows sharing a ``payload_id``) collapse to
-    one; ids already in the store are removed with an anti join against the
-    store's distinct ids; the rest is decoded and appended as load
-    ``load_id`` to ``ticks_by_payload``, with at most one reject and one
-    ``crypto_rows`` point per id.  Running it again with the same input
-    changes nothing.  Returns the whole ``ticks_by_payload`` table.
-
-    Known ids come from the ``payload_ids`` table (one row per ingested id,
-    accepted or not), so the anti join never scans the ticks.
-    """
-    from pyspark.sql import types as T
+# One row per response ever merged: its status, its ticks, and its body when it was rejected.
+MERGED = T.StructType(
+    [
+        T.StructField("payload_id", T.LongType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("raw", T.StringType()),
+        T.StructField("ticks", T.ArrayType(TICKS)),
+    ]
+)
 
-    schema = T.StructType([T.StructField("payload_id", T.LongType())] + list(TICKS.fields))
-    known_ids = _existing_ids(spark, store_root)
-    fresh = payloads.join(known_ids, "payload_id", "left_anti").dropDuplicates(["payload_id"])
-    # The job appends to the id table it anti-joins against.  A reliable checkpoint
-    # (in the shared checkpoint folder) fixes the fresh rows before any write, so a
-    # recomputation after a lost executor can never see the ids this run adds.
-    shared_dir(spark)
-    decoded = quotes.keep_rejected_bodies(quotes.decode_responses(fresh)).checkpoint(eager=True)
-    append_load(quotes.accepted_ticks(decoded, keep=["payload_id"]), store_root, "ticks_by_payload", load_id)
-    append_load(quotes.response_rejects(decoded), store_root, "payload_rejects", load_id)
-    append_load(ingest_points(quotes.ingest_counts(decoded)), store_root, "payload_points", load_id)
-    append_load(decoded.select("payload_id"), store_root, "payload_ids", load_id)
-    return read_loads(spark, store_root, "ticks_by_payload", schema)
 
+def merge_by_payload(spark: SparkSession, payloads: DataFrame, store_root: str) -> DataFrame:
+    """Idempotent ingest keyed by ``payload_id``: known ids add nothing.
 
-def _existing(spark: SparkSession, path: str, schema) -> DataFrame:
-    from pyspark.sql import types as T
+    New responses are decoded and written, with status and ticks, to table
+    ``merged_payloads`` in one commit; that table also tells which ids are
+    known.  Their ticks then go to the tick store under the same load id.  A
+    run that stops between the two leaves loads that the next run stores, so
+    each id counts once however often and with whatever input it is repeated.
+    Returns ``payload_id`` and the tick columns of all merged responses.
+    """
+    known = _merged(spark, store_root)
+    fresh = payloads.join(known.select("payload_id"), "payload_id", "left_anti").dropDuplicates(["payload_id"])
+    decoded = quotes.decode_responses(fresh)
+    tick = lambda _, rec: F.struct(
+        quotes.record_symbol(rec).alias("symbol"),
+        quotes.record_price(rec).alias("price"),
+        to_second("fetched_at").alias("created_at"),
+    )
+    accepted = F.col("status") == quotes.ACCEPTED
+    ticks = F.map_values(F.transform_values("data", tick))
+    merged = decoded.select(
+        "payload_id",
+        "fetched_at",
+        "status",
+        F.when(~accepted, F.col("body")).alias("raw"),
+        F.when(accepted, ticks).alias("ticks"),
+    )
+    append_load(merged, store_root, "merged_payloads", new_load_id())
+    merged = _merged(spark, store_root)
+    stored = _loads(spark, store_root, "ticks_counts", T.StructType([]))
+    for (load_id,) in merged.select(LOAD_COLUMN).distinct().join(stored, LOAD_COLUMN, "left_anti").collect():
+        append_ticks(merged.where(F.col(LOAD_COLUMN) == load_id).select(F.inline("ticks")), store_root, load_id)
+    return merged.select("payload_id", F.inline("ticks"))
 
-    from candlekit.sources.tickstore import LOAD_COLUMN
 
-    full = T.StructType(list(schema.fields) + [T.StructField(LOAD_COLUMN, T.StringType())])
-    try:
-        return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+def merged_rejects(spark: SparkSession, store_root: str) -> DataFrame:
+    """One reject per merged response that could not be used."""
+    rejected = _merged(spark, store_root).where(F.col("status") != quotes.ACCEPTED)
+    return rejected.select("payload_id", "raw", "fetched_at", F.col("status").alias("reason"))
 
 
-def _existing_ids(spark: SparkSession, store_root: str) -> DataFrame:
-    from pyspark.sql import types as T
+def _merged(spark: SparkSession, store_root: str) -> DataFrame:
+    return _loads(spark, store_root, "merged_payloads", MERGED)
 
-    from candlekit.sources.tables import table_path
 
-    ids = T.StructType([T.StructField("payload_id", T.LongType())])
-    return _existing(spark, table_path(store_root, "payload_ids"), ids)
+def _loads(spark: SparkSession, store_root: str, name: str, schema: T.StructType) -> DataFrame:
+    """Rows of table ``name`` with their load id; none when it doesn't exist yet."""
+    full = T.StructType([*schema.fields, T.StructField(LOAD_COLUMN, T.StringType())])
+    try:
+        return spark.read.schema(full).parquet(table_path(store_root, name))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], full)
 
 
 def ingest_upsert_by_payload(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Ingest the landed responses twice by payload id; the second pass adds nothing."""
     out_root = out_root or run_dir(spark, "ingest_upsert_by_payload")
     payloads = _payloads(spark, tables_dir)
-    merge_by_payload(spark, payloads, out_root, "pass-1")
-    return merge_by_payload(spark, payloads, out_root, "pass-2")
+    merge_by_payload(spark, payloads, out_root)
+    return merge_by_payload(spark, payloads, out_root)
 
 
 def watched_asset_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

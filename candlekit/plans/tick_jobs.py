@@ -18,7 +18,7 @@ from candlekit.operators.joins import bounded_broadcast
 from candlekit.operators.quotes import split_complete
 from candlekit.sources.schemas import REJECTS, TICKS
 from candlekit.sources.tables import append_table, read_table, table_path
-from candlekit.sources.tickstore import append_load, append_ticks, read_loads, read_ticks
+from candlekit.sources.tickstore import append_load, append_ticks, new_load_id, read_loads, read_ticks
 from candlekit.sources.workspace import run_dir
 
 
@@ -141,9 +141,13 @@ def read_store_rejects(spark: SparkSession, store_root: str) -> DataFrame:
     return read_loads(spark, store_root, "rejects", REJECTS)
 
 
-def tick_append(spark: SparkSession, store_root: str, delivery: DataFrame, load_id: str = "delivery") -> DataFrame:
-    """Append ``delivery`` to the tick store at ``store_root`` and return the whole table."""
-    append_delivery(spark, delivery, store_root, load_id)
+def tick_append(spark: SparkSession, store_root: str, delivery: DataFrame, load_id: str | None = None) -> DataFrame:
+    """Append ``delivery`` to the tick store at ``store_root`` and return the whole table.
+
+    Each call adds its rows, repeated deliveries too.  Pass a ``load_id`` to
+    make retries of one delivery replace each other.
+    """
+    append_delivery(spark, delivery, store_root, load_id or new_load_id())
     return read_store_ticks(spark, store_root)
 
 
@@ -164,7 +168,7 @@ def compact_ticks(
     """
     dated = ticks.withColumn("tick_date", utc_date("created_at"))
     n_in = dated.count()
-    path = table_path(out_root, "ticks_by_date")
+    path = f"{table_path(out_root, 'ticks_by_date')}/{new_load_id()}"  # earlier layouts stay readable
     # The row id breaks ties, so even one timestamp repeated across a third of
     # the table is cut into many ranges.  It is deterministic for a given scan,
     # so a retried stage partitions its rows the same way.
@@ -173,9 +177,7 @@ def compact_ticks(
         .repartitionByRange("tick_date", "created_at", "_row")
         .sortWithinPartitions("tick_date", "created_at")
         .drop("_row")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("maxRecordsPerFile", rows_per_file)
+        .write.option("maxRecordsPerFile", rows_per_file)
         .partitionBy("tick_date")
         .parquet(path)
     )

@@ -72,8 +72,18 @@ METRIC_POINTS = T.StructType(
     ]
 )
 
+ARCHIVE_TICKS = T.StructType([*TICKS.fields, T.StructField("loaded_at", T.TimestampType())])
+
+# The candle store: candles of every timeframe, filed by the UTC date of their label.
+STORED_CANDLES = T.StructType(
+    [T.StructField("timeframe", T.StringType()), T.StructField("label_date", T.DateType()), *CANDLES.fields]
+)
+
 # Schema each known table is read with.
 DECLARED = {
+    "archive_payloads": QUOTE_PAYLOADS,
+    "archive_ticks": ARCHIVE_TICKS,
+    "archive_candles": STORED_CANDLES,
     "ticks": TICKS,
     "tick_arrivals": TICKS,
     "quote_payloads": QUOTE_PAYLOADS,

@@ -1,18 +1,21 @@
 """An append-only table whose appends are idempotent.
 
-Each append is a *load*, written as its own ``load_id=<id>`` partition with
-dynamic partition overwrite.  Writing the same load again (a retried task, a
-replayed micro-batch, a rerun after a restart) replaces that load's files
-instead of adding them twice, while every other load stays untouched.
+Each append is a *load*, written to its own folder ``load_id=<id>``.  Writing
+the same load again (a retried task, a replayed micro-batch, a rerun after a
+restart) replaces that folder wholly, also when the load has become smaller
+or empty, while every other load stays untouched.
 Duplicate rows inside or across loads are kept: the tick table is
 append-only and never deduplicated by value.
 
-Many small loads mean many small files; ``plans.maintenance.compact_ticks``
+Many small loads mean many small files; ``plans.tick_jobs.compact_ticks``
 rewrites them into one partition per tick date.
 """
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,17 +25,19 @@ from candlekit.sources.tables import table_path
 LOAD_COLUMN = "load_id"
 
 
+def new_load_id() -> str:
+    """A load id that no other load has."""
+    return uuid.uuid4().hex
+
+
+def load_path(root: str, name: str, load_id: str) -> str:
+    return f"{table_path(root, name)}/{LOAD_COLUMN}={quote(str(load_id), safe='')}"
+
+
 def append_load(df: DataFrame, root: str, name: str, load_id: str) -> str:
     """Write ``df`` as load ``load_id`` of table ``name``; rewriting a load replaces it."""
-    path = table_path(root, name)
-    (
-        df.withColumn(LOAD_COLUMN, F.lit(str(load_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOAD_COLUMN)
-        .parquet(path)
-    )
-    return path
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(load_path(root, name, load_id))
+    return table_path(root, name)
 
 
 def read_loads(
@@ -50,34 +55,33 @@ TICK_DATE = "tick_date"
 
 
 def append_ticks(df: DataFrame, root: str, load_id: str, name: str = "ticks") -> str:
-    """Write ticks as load ``load_id``, partitioned by UTC ``tick_date`` and then load.
+    """Write ticks as load ``load_id``, partitioned by UTC ``tick_date`` within the load.
 
-    Readers that need only some days prune to them by ``tick_date``; a
-    rewritten load replaces exactly the ``(tick_date, load_id)`` partitions
-    it writes, so replaying an identical load stores nothing twice.
+    Readers that need only some days prune to them by ``tick_date``.  Rows are
+    clustered by date before they are written: small dates get one file, a
+    large date is written by several tasks.
     """
     from pyspark.sql import Observation
 
     from candlekit.functions.buckets import utc_date
 
-    path = table_path(root, name)
     # The load's row count and latest tick are observed while it is written (no
     # extra pass) and kept in ``<name>_counts``, one row per load, so totals
     # never need a scan of the whole store.
     seen = Observation()
     (
-        df.observe(seen, F.count(F.lit(1)).alias("rows"), F.max("created_at").alias("latest"))
-        .withColumn(TICK_DATE, utc_date("created_at"))
-        .withColumn(LOAD_COLUMN, F.lit(str(load_id)))
+        df.withColumn(TICK_DATE, utc_date("created_at"))
+        .hint("rebalance", TICK_DATE)
+        .observe(seen, F.count(F.lit(1)).alias("rows"), F.max("created_at").alias("latest"))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(TICK_DATE, LOAD_COLUMN)
-        .parquet(path)
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(TICK_DATE)
+        .parquet(load_path(root, name, load_id))
     )
     metrics = seen.get
     summary = df.sparkSession.createDataFrame([(metrics.get("rows", 0), metrics.get("latest"))], LOAD_COUNTS)
     append_load(summary, root, f"{name}_counts", load_id)
-    return path
+    return table_path(root, name)
 
 
 # One row per load of a tick table: its rows and its latest tick time.

@@ -32,6 +32,16 @@ CASES = [
     ('{"data":{"1":{"symbol":"BTC","quote":{"USD":{"price":1}}}', "no_data", 0),
     ('{"data":{"1":{"symbol":123,"quote":{"USD":{"price":1}}}}}', "bad_quote", 0),
     ('{"data":{"1":{"symbol":{"a":"BTC"},"quote":{"USD":{"price":1}}}}}', "bad_quote", 0),
+    ('{"data":{"1":{"symbol":"X","quote":{"USD":{"price":"12d"}}}}}', "bad_quote", 0),
+    ('{"data":{"1":{"symbol":"X","quote":{"USD":{"price":"0x1p3"}}}}}', "bad_quote", 0),
+    ('{"data":{"1":{"symbol":"X","quote":{"USD":{"price":"NaN"}}}}}', "accepted", 1),
+    ('{"data":{}} <html>', "no_data", 0),
+    ('{"data":{}} {"data":{}}', "no_data", 0),
+    ('{"data":{}}, {"data":{}}', "no_data", 0),
+    ('[{"data":{}}]', "no_data", 0),
+    ('{"data":"x"}', "no_data", 0),
+    ("{'data':{}}", "no_data", 0),
+    ('{"data":{"1":null}}', "bad_quote", 0),
     ('{"data":{"1":{"symbol":"\\u00c9TH ","quote":{"USD":{"price":true}}}}}', "bad_quote", 0),
 ]
 
@@ -63,9 +73,10 @@ def test_ticks_stamped_to_the_second(spark):
     assert stamps == {datetime(2024, 1, 1)}
 
 
+@pytest.mark.parametrize("table", ["quote_payloads", "archive_payloads"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_python_model_on_tables(spark, data_dir, folder):
-    payloads = read_table(spark, f"{data_dir}/{folder}", "quote_payloads")
+def test_matches_python_model_on_tables(spark, data_dir, folder, table):
+    payloads = read_table(spark, f"{data_dir}/{folder}", table, QUOTE_PAYLOADS)
     decoded = quotes.decode_responses(payloads)
     status = {r.payload_id: r.status for r in decoded.select("payload_id", "status").collect()}
     bodies = {r.payload_id: r.body for r in payloads.select("payload_id", "body").collect()}

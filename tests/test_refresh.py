@@ -106,7 +106,10 @@ def test_compaction_switches_layout_only_after_count(spark, scratch):
     assert out.count() == len(BOUNDARY) + 2
     assert out.where(F.col("tick_date").isNull()).count() == 2
     layout = tick_jobs.current_tick_layout(spark, scratch, "old")
-    assert layout.endswith("ticks_by_date.parquet")
+    assert "ticks_by_date.parquet/" in layout
+    tick_jobs.compact_ticks(spark, ticks.limit(1), scratch)
+    assert tick_jobs.current_tick_layout(spark, scratch, "old") != layout
+    assert spark.read.parquet(layout).count() == len(BOUNDARY) + 2  # earlier readers keep their files
 
 
 def test_refresh_publishes_complete_table_sets(spark, scratch):
