@@ -46,7 +46,7 @@ def segments(text: str, size: int = 1 << 20) -> Iterator[str]:
     yield text[start:]
 
 
-def numbered(df: DataFrame, key: str, order: list[str], name: str, per_cell: int = 20_000) -> DataFrame:
+def numbered(df: DataFrame, key: str, order: list[str], name: str, per_cell: int = 1_000) -> DataFrame:
     """Add ``name``: 0, 1, 2, ... within each value of ``key``, without gaps.
 
     A key's rows are dealt by hash into cells of about ``per_cell`` rows and
