@@ -30,7 +30,7 @@ END_ID = 1
 #: Lengths are rounded up to a multiple of this when windows are planned.
 GRAIN = 8
 #: Distinct words whose ids a worker keeps.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
 
