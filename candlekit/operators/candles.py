@@ -26,6 +26,8 @@ from candlekit.functions.ordering import earliest_value, latest_value
 
 CANDLE_COLUMNS = ("timestamp", "symbol", "open", "high", "low", "close")
 TIMEFRAME_CANDLE_COLUMNS = ("timeframe",) + CANDLE_COLUMNS
+#: When a candle's first and last tick came; with them, candles of separate deliveries can be merged.
+TIME_COLUMNS = ("open_time", "close_time")
 
 DEFAULT_SYMBOL = "BTC"
 
@@ -43,12 +45,14 @@ def complete_ticks(ticks: DataFrame, symbol: str | None = None, key: str = "symb
     return ticks.select(key, "price", "created_at").where(cond)
 
 
-def _ohlc_aggs() -> list[Column]:
+def _ohlc_aggs(times: bool = False) -> list[Column]:
+    ends = [F.min("created_at").alias("open_time"), F.max("created_at").alias("close_time")]
     return [
         earliest_value("price", "created_at").alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
         latest_value("price", "created_at").alias("close"),
+        *(ends if times else []),
     ]
 
 
@@ -58,24 +62,26 @@ def ohlc(
     symbol: str | None = DEFAULT_SYMBOL,
     offset_seconds: int = DEFAULT_OFFSET,
     key: str = "symbol",
+    times: bool = False,
 ) -> DataFrame:
     """Candles of one width: ``timestamp, symbol, open, high, low, close``.
 
     ``symbol=None`` keeps every symbol.  Open is the price of the earliest
     tick (ties to the lowest price), close of the latest (ties to the
     highest); high and low are the largest and smallest price with NaN above
-    every number.  Buckets without ticks give no row.
+    every number.  Buckets without ticks give no row.  ``times`` adds the times
+    of the first and last tick.
     """
     return (
         complete_ticks(ticks, symbol, key)
         .groupBy(key, bucket_label("created_at", width_seconds, offset_seconds).alias("timestamp"))
-        .agg(*_ohlc_aggs())
-        .select(*_columns(key))
+        .agg(*_ohlc_aggs(times))
+        .select(*_columns(key, times=times))
     )
 
 
-def _columns(key: str, with_timeframe: bool = False) -> list[str]:
-    cols = [key if c == "symbol" else c for c in CANDLE_COLUMNS]
+def _columns(key: str, with_timeframe: bool = False, times: bool = False) -> list[str]:
+    cols = [key if c == "symbol" else c for c in CANDLE_COLUMNS] + list(TIME_COLUMNS if times else ())
     return (["timeframe"] + cols) if with_timeframe else cols
 
 
@@ -90,8 +96,11 @@ def rollup_candles(
     because it is already inside ``L``.  Open comes from the earliest finer
     candle and close from the latest; labels are unique within a group, so
     both are exact without a tie rule.  All widths are produced by one
-    aggregation over the finer candles, exploded once per width.
+    aggregation over the finer candles, exploded once per width.  Tick times,
+    where the finer candles have them, are rolled up too.
     """
+    times = set(TIME_COLUMNS) <= set(candles.columns)
+    ends = [F.min("open_time").alias("open_time"), F.max("close_time").alias("close_time")]
     widths = F.array(*[F.struct(F.lit(n).alias("timeframe"), F.lit(w).alias("width")) for n, w in timeframes])
     per_width = candles.select("*", F.explode(widths).alias("tf"))
     coarse = floor_to(F.unix_seconds("timestamp"), F.col("tf.width"))
@@ -106,9 +115,27 @@ def rollup_candles(
             F.max("high").alias("high"),
             F.min("low").alias("low"),
             F.max_by("close", "timestamp").alias("close"),
+            *(ends if times else []),
         )
         .withColumnRenamed("label", "timestamp")
-        .select(*_columns(key, with_timeframe=True))
+        .select(*_columns(key, with_timeframe=True, times=times))
+    )
+
+
+def merged_candles(candles: DataFrame) -> DataFrame:
+    """One candle per timeframe, symbol and label from candles of separate sets of ticks.
+
+    ``candles`` carry their tick times.  All values are minima and maxima, so
+    the result equals candles over all the ticks together, and merging the
+    same ticks again changes nothing.
+    """
+    return candles.groupBy("timeframe", "timestamp", "symbol").agg(
+        earliest_value("open", "open_time").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        latest_value("close", "close_time").alias("close"),
+        F.min("open_time").alias("open_time"),
+        F.max("close_time").alias("close_time"),
     )
 
 
@@ -118,6 +145,7 @@ def ohlc_all(
     offset_seconds: int = DEFAULT_OFFSET,
     timeframes: Iterable[tuple[str, int]] = TIMEFRAMES,
     key: str = "symbol",
+    times: bool = False,
 ) -> DataFrame:
     """Candles at several timeframes from one read of ``ticks``.
 
@@ -132,8 +160,8 @@ def ohlc_all(
     for name, width in tfs[1:]:
         if width % base_width:
             raise ValueError(f"timeframe {name} ({width}s) is not a multiple of {base_name} ({base_width}s)")
-    base = ohlc(ticks, base_width, symbol, offset_seconds, key)
-    finest = base.select(F.lit(base_name).alias("timeframe"), *_columns(key))
+    base = ohlc(ticks, base_width, symbol, offset_seconds, key, times)
+    finest = base.select(F.lit(base_name).alias("timeframe"), *_columns(key, times=times))
     if len(tfs) == 1:
         return finest
     return finest.unionByName(rollup_candles(base, tfs[1:], key))

@@ -23,6 +23,7 @@ from candlekit.operators.candles import (
     ohlc_all,
     rollup_candles,
 )
+from candlekit.operators.pairs import priced_in
 from candlekit.sources.schemas import CANDLES
 from candlekit.sources.tables import overwrite_table, read_table
 from candlekit.sources.workspace import run_dir
@@ -220,6 +221,10 @@ def candle_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def btc_pair_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candles of every symbol priced in BTC, at the six timeframes."""
+    return ohlc_all(priced_in(read_table(spark, tables_dir, "ticks")), symbol=None)
+
 
 # DuckDB SQL stating what the candle jobs return, over the tables registered as views.
 # Each timeframe row: (name, width in seconds).
@@ -273,6 +278,20 @@ DELIVERED_BTC_CANDLES_SQL = _candles_sql(
 DELIVERED_EVERY_SYMBOL_CANDLES_SQL = _candles_sql(
     "(SELECT * FROM ticks UNION ALL SELECT * FROM tick_arrivals)", "", 450, _TIMEFRAMES_SQL, True
 )
+BTC_PAIR_CANDLES_SQL = _candles_sql(
+    """(
+  SELECT t.symbol, t.price / r.rate AS price, t.created_at
+  FROM (SELECT * FROM ticks WHERE symbol <> 'BTC' AND price IS NOT NULL AND created_at IS NOT NULL) t
+  ASOF JOIN (
+    SELECT created_at, max(price) AS rate FROM ticks
+    WHERE symbol = 'BTC' AND price > 0 AND isfinite(price) AND created_at IS NOT NULL GROUP BY ALL
+  ) r ON t.created_at >= r.created_at
+)""",
+    "",
+    450,
+    _TIMEFRAMES_SQL,
+    True,
+)
 
 TICK_BUCKET_LABELS_SQL = """
 SELECT symbol, price, created_at,

@@ -129,3 +129,29 @@ def test_refresh_publishes_complete_table_sets(spark, scratch):
     # The earlier set stays whole for readers still holding it; the new one adds a candle per timeframe.
     assert sorted(map(tuple, refresh.read_candle_tables(spark, root_1).collect())) == before
     assert refresh.read_candle_tables(spark, root_2).count() == len(before) + 6
+
+
+def test_merging_a_delivery_reads_no_stored_ticks(spark, scratch):
+    first, late = BOUNDARY[:6], BOUNDARY[6:] + [("BTC", 95.0, datetime(2023, 12, 31, 23, 55))]
+    everything = spark.createDataFrame(first + late, TICKS)
+    dates = refresh.collect_touched_dates(everything)
+    # Ticks on every date first, so that all dates have candles to build upon.
+    start = first + [("BTC", 50.0, datetime(2024, 1, 2, 12))]
+    refresh.write_candle_store(ohlc_all(spark.createDataFrame(start, TICKS), times=True), scratch, only_present_dates=False)
+    none = spark.createDataFrame([], TICKS)  # dates computed anew from these would lose their candles
+    want = sorted(map(tuple, ohlc_all(spark.createDataFrame(start + late, TICKS)).collect()))
+    for _ in range(2):  # the second delivery is a replay
+        refresh.merge_into_candles(spark.createDataFrame(late, TICKS), none, dates, scratch)
+        assert sorted(map(tuple, refresh.read_candle_store(spark, scratch).collect())) == want
+
+
+def test_interrupted_candle_write_is_made_good(spark, scratch):
+    ticks = spark.createDataFrame(BOUNDARY, TICKS)
+    candles = ohlc_all(ticks, times=True)
+    refresh.write_candle_store(candles, scratch, only_present_dates=False)
+    # Some partitions are left without most of their candles, as if a write had stopped half-way.
+    half = refresh.read_dated_candle_store(spark, scratch).where("timeframe = '5m'").limit(1).collect()
+    damaged = spark.createDataFrame([r.asDict() for r in half], refresh.CANDLE_STORE_SCHEMA)
+    refresh.overwrite_partitions(damaged, scratch, refresh.CANDLE_STORE, ["label_date", "timeframe"])
+    refresh.merge_into_candles(ticks.limit(0), ticks, refresh.collect_touched_dates(ticks), scratch)
+    assert sorted(map(tuple, refresh.read_candle_store(spark, scratch).collect())) == sorted(map(tuple, ohlc_all(ticks).collect()))
