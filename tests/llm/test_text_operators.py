@@ -126,6 +126,24 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert len(set(label.values())) < len(texts)
 
 
+def test_near_duplicates_among_many_texts_with_one_template(spark):
+    """Each pair's texts resemble each other enough; others share the template alone and don't."""
+    template = prose(0, 870)
+    texts = [f"{template} {prose(1 + i // 2, 45)} {prose(1_000 + i, 85)}" for i in range(120)]
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(documents(spark, texts)).collect()}
+    assert got == {i: i - i % 2 for i in range(120)}
+
+
+def test_blocks_of_a_bucket_find_every_link_between_groups(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_WORDS", 2_000)
+    texts = [f"{prose(i // 2, 200)} end{i}" for i in range(40)]
+    rows = [(0, 7, i, 201, 0) for i in range(40)]
+    members = spark.createDataFrame(rows, "band int, hash long, first long, n_words long, a long")
+    groups = spark.createDataFrame([(0, 0), (1, 0)], "id long, component long")
+    links = near_dedup.links_between_groups(members, groups, documents(spark, texts), 0.8).collect()
+    assert sorted(tuple(sorted(r)) for r in links) == [(i, i + 1) for i in range(2, 40, 2)]
+
+
 def test_signatures_estimate_similarity():
     r = np.random.default_rng(5)
     shingles = r.integers(1, 2**63, 600).astype(np.uint64)
