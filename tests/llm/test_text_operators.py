@@ -243,6 +243,25 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_a_text_with_a_third_of_the_bytes_leaves_the_other_shards_even(spark):
+    copies = [prose(7, 40)] * 300
+    others = [prose(1_000 + i, 40) for i in range(600)]
+    sizes, where = Counter(), set()
+    for r in sharding.sharded(documents(spark, copies + others)).collect():
+        sizes[r.shard] += r.size
+        where |= {r.shard} if r.doc_id < 300 else set()
+    (alone,) = where
+    rest = [sizes[shard] for shard in range(8) if shard != alone]
+    assert sizes[alone] == 300 * (len(copies[0].encode()) + 1)
+    assert max(rest) < 1.02 * min(rest)
+
+
+def test_few_large_groups_leave_no_bin_empty():
+    assert sorted(Counter(sharding.even_bins([5] * 9, 8)).values()) == [1] * 7 + [2]
+    assert len(set(sharding.even_bins([90, 40, 3, 3, 2, 2], 4))) == 4
+    assert sharding.even_bins([], 8) == [] and sharding.even_bins([3, 4], 1) == [0, 0]
+
+
 def test_best_fit_takes_the_tightest_bin():
     assert sharding.best_fit_decreasing([6, 5, 4, 3, 2], 10) == [0, 1, 0, 1, 1]
 
