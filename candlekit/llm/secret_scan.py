@@ -16,10 +16,11 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlekit.llm.tables import read
+from candlekit.llm.tables import read, written
 
 #: Kind, pattern, the group whose length counts, and its least length.
 PATTERNS = [
@@ -37,9 +38,7 @@ PATTERNS = [
 ]
 #: Tokens whose format is scored.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-#: Documents, chosen by hash, whose tokens the models are fitted on, at most.
-SAMPLE_DOCS = 20_000
-#: Tokens of either label that the models are fitted on, at most.
+#: Tokens of either label, chosen by hash from all texts, that the models are fitted on, at most.
 SAMPLE_TOKENS = 3_000
 #: Log-likelihood ratio per character from which a token counts as a credential.
 LEAST_SCORE = 0.5
@@ -176,30 +175,28 @@ class FormatScore:
 
 
 def sampled_tokens(docs: DataFrame) -> tuple[list[str], list[str]]:
-    """Labelled credentials and other long tokens of a fixed sample of documents."""
-    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
+    """Labelled credentials and other long tokens of all texts: of either the first ``SAMPLE_TOKENS`` by hash."""
 
     def tokens(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first: dict[bool, list[tuple[int, str]]] = {True: [], False: []}
         for frame in frames:
-            rows = set()
+            found: dict[bool, set[str]] = {True: set(), False: set()}
             for text in frame["text"].dropna():
                 spans = pattern_spans(text)
                 for start, end, kind in spans:
-                    value = PATTERNS[0][1].match(text, start)[2] if kind == "assign" else text[start:end]
-                    rows.add((value, True))
+                    found[True].add(PATTERNS[0][1].match(text, start)[2] if kind == "assign" else text[start:end])
                 inside = set().union(*(range(start, end) for start, end, _ in spans))
-                rows.update((m[0], False) for m in CANDIDATE.finditer(text) if m.start() not in inside)
-            yield pd.DataFrame(rows, columns=["token", "credential"])
-
-    found = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").mapInPandas(tokens, "token string, credential boolean")
+                found[False].update(m[0] for m in CANDIDATE.finditer(text) if m.start() not in inside)
+            for label, some in found.items():
+                placed = {(xxhash.xxh3_64_intdigest(token) >> 1, token) for token in some if len(token) <= 512}
+                first[label] = sorted(placed.union(first[label]))[:SAMPLE_TOKENS]
+        rows = [(place, token, label) for label, some in first.items() for place, token in some]
+        yield pd.DataFrame(rows, columns=["place", "token", "credential"])
+
+    found = written(docs.select("text").mapInPandas(tokens, "place long, token string, credential boolean"), "tokens")
     pick = lambda wanted: [
         r.token
-        for r in found.filter(F.length("token") <= 512)
-        .filter(wanted)
-        .distinct()
-        .orderBy(F.xxhash64("token"), "token")
-        .limit(SAMPLE_TOKENS)
-        .collect()
+        for r in found.filter(wanted).select("place", "token").distinct().orderBy("place", "token").limit(SAMPLE_TOKENS).collect()
     ]
     return pick(F.col("credential")), pick(~F.col("credential"))
 
@@ -215,7 +212,7 @@ def scanned(docs: DataFrame, redact: str | None = None) -> DataFrame:
     """
     added = {"n_assign": "long", "n_access": "long", "n_hex": "long", "base_spans": "string", "spans": "string"}
     docs = docs.drop(*added)
-    credentials, ordinary = sampled_tokens(docs.select("doc_id", "text"))
+    credentials, ordinary = sampled_tokens(docs)
     schema = docs.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

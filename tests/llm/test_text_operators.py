@@ -165,6 +165,14 @@ def test_secrets_found_and_masked(spark):
     assert got[61].text == texts[61] and got[62].text == "" and got[62].spans == ""
 
 
+def test_formats_are_learned_from_rare_credentials(spark):
+    # Made-up credentials, in 1 of 2,000 documents.
+    key = "concat('AKIA', lpad(cast(id AS string), 16, 'Q'))"
+    docs = spark.range(60_000).selectExpr("id AS doc_id", f"if(id % 2000 = 0, {key}, 'plain words') AS text")
+    credentials, _ = secret_scan.sampled_tokens(docs)
+    assert sorted(credentials) == sorted(f"AKIA{i:Q>16}" for i in range(0, 60_000, 2_000))
+
+
 def test_merged_states_generate_the_format():
     root = secret_scan.learned_automaton(["ab" * n for n in range(1, 12)] * 20)
     state = root
