@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -39,13 +40,15 @@ class WordIds(dict):
     """Token ids of words, as little-endian 32-bit bytes.
 
     The tokenizer drops white space and never joins two words, so a text's
-    ids are its words' ids in order.
+    ids are its words' ids in order.  Full, the table starts anew and takes
+    over old words as they come up again.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
 
@@ -54,16 +57,25 @@ class WordIds(dict):
         for part in segments(text):
             words = part.replace("\n", " ").split(" ")
             new = [w for w in set(words) if w not in self]
+            if new and len(self) + len(new) > CACHED_WORDS // 2:
+                self.older = dict(self)
+                self.clear()
+                new = list(set(words))
+            self.update((w, self.older[w]) for w in new if w in self.older)
+            new = [w for w in new if w not in self]
             if new:
-                if len(self) + len(new) > CACHED_WORDS:
-                    self.clear()
-                    new = list(set(words))
                 for word, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
                     self[word] = np.array(got.ids, "<u4").tobytes()
             out.append(b"".join([self[w] for w in words]))
         return b"".join(out)
 
 
+@cache
+def word_ids(path: str) -> WordIds:
+    """The words' ids that this worker knows, kept from task to task."""
+    return WordIds(path)
+
+
 def tokenised_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, with_ids: bool = True) -> DataFrame:
     """Pieces of at most ``window`` token ids of every document, each closed by ``END_ID``.
 
@@ -75,7 +87,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW,
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words, end = WordIds(tokenizer_path), np.array([END_ID], "<u4").tobytes()
+        words, end = word_ids(tokenizer_path), np.array([END_ID], "<u4").tobytes()
         for frame in frames:
             rows, held = [], 0
             for doc, text in zip(frame["doc_id"], frame["text"], strict=True):
