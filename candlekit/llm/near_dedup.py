@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from candlekit.llm.components import components
 from candlekit.llm.shingles import MULTIPLIER, WordHashes, runs, scrambled
-from candlekit.llm.tables import read, written
+from candlekit.llm.tables import likely_among, read, written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -110,11 +110,11 @@ def verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
                 good.append(probability_jaccard(kept, shingle_weights(words.of(other))) >= similarity)
             yield frame.loc[good, ["a", "b"]]
 
-    return (
-        pairs.join(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        .join(docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .mapInPandas(compare, "a long, b long")
+    a, b = (
+        likely_among(docs, "doc_id", pairs.select(end)).select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}"))
+        for end in ("a", "b")
     )
+    return pairs.join(b, "b").join(a, "a").mapInPandas(compare, "a long, b long")
 
 
 def overlaps(texts: list[tuple[np.ndarray, np.ndarray]], columns: int = 2_000) -> np.ndarray:
@@ -186,7 +186,7 @@ def links_between_groups(members: DataFrame, groups: DataFrame, docs: DataFrame,
     met = written(met, "met")
     words = met.agg(F.coalesce(F.sum(F.col("n_words") + TEXT_WORDS), F.lit(0))).first()[0]
     return (
-        met.join(docs.select(F.col("doc_id").alias("first"), "text"), "first")
+        met.join(likely_among(docs, "doc_id", met.select("first")).select(F.col("doc_id").alias("first"), "text"), "first")
         .groupBy(F.pmod(F.xxhash64("band", "hash", "i", "j"), F.lit(words // (2 * BLOCK_WORDS) + 1)).alias("task"))
         .applyInPandas(lambda rows: compared(rows, similarity), "a long, b long")
     )
@@ -208,7 +208,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     buckets = written(texts.select("first", "n_words", F.posexplode("bands").alias("band", "hash")), "buckets")
     shared = buckets.groupBy("band", "hash").agg(F.min("first").alias("a"), F.count("*").alias("n")).filter("n > 1").drop("n")
     members = written(buckets.join(written(shared, "shared"), ["band", "hash"]), "members")
-    pairs = members.filter("a <> first").select("a", F.col("first").alias("b")).distinct()
+    pairs = written(members.filter("a <> first").select("a", F.col("first").alias("b")).distinct(), "pairs")
     groups = components(written(verified(pairs, docs, similarity), "links"))
     more = written(links_between_groups(members, groups, docs, similarity), "more")
     found = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))

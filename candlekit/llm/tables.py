@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -34,6 +34,31 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+#: Bits of the map by which rows are picked before a join: 32 MB.
+MAP_BITS = 1 << 28
+
+
+def likely_among(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is among ``ids`` (one column), and a few others.
+
+    Ids are hashed to a bit map of fixed size that every task gets, so rows without a partner need not be
+    shuffled for the join that follows.
+    """
+
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(MAP_BITS)) + 1
+
+    bits = (
+        ids.select(place(ids.columns[0]).alias("_place"))
+        .groupBy(F.bitmap_bucket_number("_place").alias("_part"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits"))
+    )
+    at = F.bitmap_bit_position(place(key))
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    met = df.withColumn("_part", F.bitmap_bucket_number(place(key))).join(F.broadcast(bits), "_part")
+    return met.filter(F.getbit(byte, (at % 8).cast("int")) == 1).select(df.columns)
+
+
 def segments(text: str, size: int = 1 << 20) -> Iterator[str]:
     """``text`` in pieces of about ``size`` characters, cut only after a blank or line feed."""
     start = 0

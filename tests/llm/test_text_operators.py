@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from candlekit.llm import byte_bpe, line_dedup, near_dedup, packing, quality_rules, secret_scan, sharding, substring_dedup
+from candlekit.llm.tables import likely_among
 from tests.llm.rows import ODD_TEXTS, documents, empty, prose
 
 LICENSE = "Permission is hereby granted to anyone who holds a copy of this text."
@@ -293,3 +294,19 @@ def test_empty_tables_and_rows_without_values(spark, operator):
         "nullif(doc_id, 0) AS doc_id", "text", "lang", "source", "n_chars"
     )
     assert operator(nulls.union(nulls.filter("doc_id = 1"))).count() >= 2
+
+
+def test_rows_picked_before_a_join(spark):
+    ids = spark.range(0, 3_000_000, 301)
+    got = {r.k for r in likely_among(spark.range(-50_000, 50_000).withColumnRenamed("id", "k"), "k", ids).collect()}
+    wanted = set(range(0, 50_000, 301))
+    assert wanted <= got and len(got) < len(wanted) + 50
+    assert likely_among(spark.range(9).withColumnRenamed("id", "k"), "k", ids.filter("false")).count() == 0
+
+
+def test_word_ids_survive_a_full_table(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 8)
+    words = packing.WordIds(tokenizer_file("word_bpe_49k.json"))
+    for text in ["a b c d", "c d e", "f g a", "a b c d e f g h i j", "a"]:
+        ids = words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.of(text), "<u4").tolist() == ids
