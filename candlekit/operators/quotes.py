@@ -28,9 +28,9 @@ from candlekit.functions.buckets import to_second
 # by the parser.  Price is read as text so that numeric strings survive decoding; the
 # symbol is kept as a variant so that only a JSON string counts as a symbol.
 _RECORD = "struct<symbol: variant, quote: struct<USD: struct<price: string>>>"
-BODY_SCHEMA = f"array<struct<data: map<string, {_RECORD}>>>"
+BODY_SCHEMA = f"array<struct<data: map<string, {_RECORD}>, length: int>>"
 # The same with records of any shape, for bodies in which some record is not an object.
-ANY_BODY_SCHEMA = "array<struct<data: map<string, variant>>>"
+ANY_BODY_SCHEMA = "array<struct<data: map<string, variant>, length: int>>"
 STRICT = {"allowSingleQuotes": "false"}
 
 # Digits with an optional point and exponent, or the names of the special floats.
@@ -59,15 +59,19 @@ def _record_ok(rec: Column) -> Column:
 def _data(body: Column) -> Column:
     """The ``data`` map of ``body`` when that is exactly one JSON object, else NULL.
 
-    The body is parsed as the only element of an array, so text or a second
-    value after the object is not ignored.  Only when the records do not fit
-    the declared struct are they decoded one by one.
+    The body is parsed as the first element of an array whose second element
+    states the body's length.  Text or a second value after the object, even
+    one that closes the array, leaves that element in another place or out.
+    Only when the records do not fit the declared struct are they decoded one
+    by one.
     """
-    wrapped = F.concat(F.lit("["), body, F.lit("]"))
+    length = F.length(body)
+    wrapped = F.concat(F.lit("["), body, F.lit(',{"length":'), length.cast("string"), F.lit("}]"))
 
     def only(schema: str) -> Column:
         parsed = F.from_json(wrapped, schema, STRICT)
-        return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))["data"])
+        alone = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["length"] == length)
+        return F.when(alone, F.get(parsed, F.lit(0))["data"])
 
     def record(_: Column, value: Column) -> Column:
         price = F.struct(F.try_variant_get(value, "$.quote.USD.price", "string").alias("price"))

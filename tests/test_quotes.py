@@ -38,6 +38,12 @@ CASES = [
     ('{"data":{}} <html>', "no_data", 0),
     ('{"data":{}} {"data":{}}', "no_data", 0),
     ('{"data":{}}, {"data":{}}', "no_data", 0),
+    ('{"data":{}}]', "no_data", 0),
+    ('{"data":{}}] <html>', "no_data", 0),
+    ('{"data":{}}}', "no_data", 0),
+    ('{"data":{}},{"length":10}] ', "no_data", 0),
+    ('{"data":{}}, ', "no_data", 0),
+    (' \n{"data":{}}\n ', "accepted", 0),
     ('[{"data":{}}]', "no_data", 0),
     ('{"data":"x"}', "no_data", 0),
     ("{'data':{}}", "no_data", 0),

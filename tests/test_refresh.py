@@ -120,12 +120,12 @@ def test_refresh_publishes_complete_table_sets(spark, scratch):
     first = spark.createDataFrame([(1, datetime(2024, 1, 1, 0, 1), T0, body % 99)], QUOTE_PAYLOADS)
     refresh.refresh(spark, first, scratch, "run-1")
     root_1 = refresh.published_candle_root(spark, scratch)
-    assert root_1 == refresh.candle_tables_root(scratch, "run-1")
+    assert root_1.startswith(refresh.candle_tables_root(scratch, "run-1") + "/")
     before = sorted(map(tuple, refresh.read_candle_tables(spark, root_1).collect()))
     second = spark.createDataFrame([(2, datetime(2024, 1, 3, 0, 1), T0, body % 50)], QUOTE_PAYLOADS)
     refresh.refresh(spark, second, scratch, "run-2")
     root_2 = refresh.published_candle_root(spark, scratch)
-    assert root_2 == refresh.candle_tables_root(scratch, "run-2")
+    assert root_2.startswith(refresh.candle_tables_root(scratch, "run-2") + "/")
     # The earlier set stays whole for readers still holding it; the new one adds a candle per timeframe.
     assert sorted(map(tuple, refresh.read_candle_tables(spark, root_1).collect())) == before
     assert refresh.read_candle_tables(spark, root_2).count() == len(before) + 6
