@@ -2,11 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from candlekit.operators.candles import DEFAULT_SYMBOL, complete_ticks
+from candlekit.sources.workspace import shared_dir
+
+_PRICED = "symbol string, price double, created_at timestamp, rate double, part int"
+
+
+def _with_last_rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give every tick the last rate before it in this partition, and add a row with the partition's last one."""
+    part, last, schema = pa.scalar(TaskContext.get().partitionId(), pa.int32()), pa.scalar(None, pa.float64()), None
+    for batch in batches:
+        rate = pc.coalesce(pc.fill_null_forward(batch["rate"]), last)
+        last = rate[-1] if len(rate) else last
+        schema = batch.schema.append(pa.field("part", pa.int32()))
+        columns = [*batch.columns[:-1], rate, pa.repeat(part, len(rate))]
+        yield pa.RecordBatch.from_arrays(columns, schema=schema).filter(pc.is_valid(batch["symbol"]))
+    if schema is not None:
+        values = [*[None] * (len(schema) - 2), last.as_py(), part.as_py()]
+        yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema, strict=True)], schema=schema)
 
 
 def priced_in(ticks: DataFrame, base: str = DEFAULT_SYMBOL) -> DataFrame:
@@ -16,37 +38,35 @@ def priced_in(ticks: DataFrame, base: str = DEFAULT_SYMBOL) -> DataFrame:
     the tick, ties to the highest, however old it is.  Ticks before the first
     rate are left out.
 
-    Rates become spans of time that never cross a minute, so ticks meet them
-    in an equality join on the minute: no task has to order all ticks, and a
-    busy minute can be split.  Only one row per minute and per hour is
-    carried forward in order.
+    Ticks and rates are put in order of time over all tasks.  Each task
+    carries rates forward through its own stretch, and a stretch that begins
+    without a rate takes the last one of those before it: one row per task.
+    Every tick stays one row, and a busy moment spreads over several tasks.
+    The ordered ticks are checkpointed, since both steps must see the same
+    stretches.
     """
-    ticks = complete_ticks(ticks).withColumn("minute", F.floor(F.unix_seconds("created_at") / 60))
     is_rate = (F.col("symbol") == base) & (F.col("price") > 0) & (F.col("price") < float("inf"))
-    rates = ticks.where(is_rate).groupBy("minute", "created_at").agg(F.max("price").alias("rate"))
-    inside = rates.select(
-        "minute",
-        "rate",
-        F.col("created_at").alias("since"),
-        F.lead("created_at").over(W.partitionBy("minute").orderBy("created_at")).alias("until"),
-    )
-    minutes = ticks.groupBy("minute", F.floor(F.col("minute") / 60).alias("hour")).agg(
-        F.max(F.when(is_rate, F.struct("created_at", "price"))).alias("last"),
-        F.min(F.when(is_rate, F.col("created_at"))).alias("until"),
-    )
-    hours = minutes.groupBy("hour").agg(F.max("last").alias("last"))
-    earlier_hours = W.orderBy("hour").rowsBetween(W.unboundedPreceding, -1)
-    earlier_minutes = W.partitionBy("hour").orderBy("minute").rowsBetween(W.unboundedPreceding, -1)
-    carried = minutes.join(hours.select("hour", F.max("last").over(earlier_hours).alias("carried")), "hour").select(
-        "minute",
-        F.coalesce(F.max("last").over(earlier_minutes), "carried")["price"].alias("rate"),
-        F.lit(None).cast("timestamp").alias("since"),
-        "until",
+    rows = (
+        complete_ticks(ticks)
+        .where((F.col("symbol") != base) | is_rate)
+        .select(
+            F.when(F.col("symbol") != base, F.col("symbol")).alias("symbol"),
+            "price",
+            "created_at",
+            F.when(F.col("symbol") == base, F.col("price")).alias("rate"),
+        )
     )
-    spans = inside.unionByName(carried.where("rate IS NOT NULL"))
+    # Of equal times rates come first, the highest last; the row id parts rows that are equal in all.
+    order = ["created_at", F.col("symbol").isNotNull(), "price", "_row"]
+    ordered = rows.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
+    shared_dir(ticks.sparkSession)
+    priced = ordered.drop("_row").mapInArrow(_with_last_rate, _PRICED).checkpoint()
+    before = W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)
+    carried = priced.where("symbol IS NULL").select("part", F.last("rate", ignorenulls=True).over(before).alias("carried"))
+    rate = F.coalesce("rate", "carried")
     return (
-        ticks.where(F.col("symbol") != base)
-        .join(spans, "minute")
-        .where("(since IS NULL OR created_at >= since) AND (until IS NULL OR created_at < until)")
-        .select("symbol", (F.col("price") / F.col("rate")).alias("price"), "created_at")
+        priced.where("symbol IS NOT NULL")
+        .join(F.broadcast(carried), "part", "left")
+        .where(rate.isNotNull())
+        .select("symbol", (F.col("price") / rate).alias("price"), "created_at")
     )
