@@ -1,8 +1,8 @@
 """Extract the main text of web pages by a minimum cut between content and boilerplate.
 
 A page is a row of text blocks.  A linear classifier gives each block a score
-from the elements around it and from its text; the score is the capacity of
-its edge to the content or the boilerplate side.  Blocks that follow each
+from the elements around it, its links, its length and its last character; the
+score is the capacity of its edge to the content or the boilerplate side.  Blocks that follow each
 other, and blocks of one parent element, are tied by smoothness edges, the
 stronger the closer they lie in the page's tree.  The cheapest cut labels all
 blocks at once.
@@ -11,7 +11,7 @@ blocks at once.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -29,12 +29,12 @@ INLINE = set(
     " sub sup time tt u var wbr".split()
 )
 #: Elements that hold boilerplate wherever they stand.
-BOILERPLATE = {"nav", "footer", "aside", "form", "button", "dialog", "menu"}
+BOILERPLATE = {"nav", "footer", "aside", "button", "dialog", "menu"}
 CONTENT = {"article", "main"}
-#: Words in class and id names, and role names, of boilerplate.
+#: Class, id and role names of boilerplate.
 BOILERPLATE_NAMES = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs consent cookie cookies copyright dialog footer"
-    " gdpr header hidden login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo"
+    " gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo"
     " promoted recommended related search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar"
     " widget complementary contentinfo".split()
 )
@@ -42,41 +42,54 @@ BOILERPLATE_NAMES = set(
 COMMENT_NAMES = {"comment", "comments", "disqus", "replies", "respond"}
 CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story"}
 
-# Scores are log-odds of content.
-IN_BOILERPLATE, IN_CONTENT, MOSTLY_LINKS, PROSE, FRAGMENT = -8.0, 4.0, -2.0, 1.5, 0.25
+# Scores are log-odds of content.  A name of several words says what its last word says; its others are a faint hint.
+CERTAIN, NAMED, LAST_WORD, HINT = 12.0, 5.0, 4.0, 0.25
+IN_CONTENT, LINKED, PROSE, SENTENCE, FRAGMENT = 4.0, -4.0, 1.0, 0.75, 0.0
+#: Prose counts fully from this many characters on.
+LONG_TEXT = 160
+#: Tie of two neighbours under one parent; each further step between neighbours quarters it.
 SMOOTHNESS = 1.0
 
 
 class Element(NamedTuple):
+    """An open element, with what it and those around it say about the text inside."""
+
     tag: str
     number: int
-    side: int  # 1: content, -1: boilerplate, 0: neither
-    sure: bool  # holds for all that is inside
+    parent: int
+    evidence: float
+    certain: bool
+    in_article: bool
 
 
 class Block(NamedTuple):
     text: str
-    path: tuple[Element, ...]
+    parent: int
+    evidence: float
     linked: int
+    away: int  # steps through the page's tree from the block before
 
 
 class Blocks(HTMLParser):
-    """Text blocks of a page in order, each with the elements around it."""
+    """Text blocks of a page in order, each with the evidence of the elements around it."""
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.path: list[Element] = []
+        self.path = [Element("", 0, 0, 0.0, False, False)]
+        self.open: Counter = Counter()
         self.text: list[str] = []
-        self.linked = self.number = self.unseen = self.links = 0
+        self.linked = self.number = self.unseen = self.before = self.lowest = 0
         self.feed(html)
         self.close()
         self.end_block()
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            around = tuple(e for e in self.path if e.tag not in INLINE or e.side)
-            self.blocks.append(Block(text, around, self.linked))
+            around, depth = self.path[-1], len(self.path)
+            away = self.before + depth - 2 * min(self.lowest, depth)
+            self.blocks.append(Block(text, around.parent, around.evidence, self.linked, away))
+            self.before = self.lowest = depth
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -84,14 +97,14 @@ class Blocks(HTMLParser):
             self.text.append(" ")
         elif tag not in INLINE:
             self.end_block()
-        if tag == "p" and self.path and any(e.tag == "p" for e in self.path):
+        if tag == "p" and self.open["p"]:
             self.handle_endtag("p")  # a paragraph ends where the next one starts
         if tag in VOID:
             return
         self.number += 1
-        self.path.append(Element(tag, self.number, *side_of(tag, dict(attrs))))
+        self.path.append(inside(self.path[-1], tag, self.number, dict(attrs)))
+        self.open[tag] += 1
         self.unseen += tag in UNSEEN
-        self.links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -99,60 +112,71 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        if any(e.tag == tag for e in self.path):
-            while True:
-                closed = self.path.pop().tag
-                self.unseen -= closed in UNSEEN
-                self.links -= closed == "a"
-                if closed == tag:
-                    break
+        while self.open[tag]:
+            closed = self.path.pop().tag
+            self.open[closed] -= 1
+            self.unseen -= closed in UNSEEN
+            self.lowest = min(self.lowest, len(self.path))
+            if closed == tag:
+                break
 
     def handle_data(self, data: str) -> None:
         if not self.unseen:
             self.text.append(data)
-            self.linked += len(data) if self.links else 0
-
-
-def side_of(tag: str, attrs: dict[str, str | None]) -> tuple[int, bool]:
-    """Which side an element's tag and names speak for, and whether that holds for all inside."""
-    if tag in ("html", "body"):
-        return 0, False
-    names = set(re.findall("[a-z]+", " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).lower()))
-    if tag in BOILERPLATE or names & COMMENT_NAMES or "hidden" in attrs or attrs.get("aria-hidden") == "true":
-        return -1, tag != "form"
-    if names & BOILERPLATE_NAMES:
-        return -1, False
-    if tag in CONTENT or names & CONTENT_NAMES:
-        return 1, False
-    return (-1 if tag == "header" else 0), False
+            self.linked += len(data) if self.open["a"] else 0
+
+
+def named(names: list[str]) -> float:
+    """What class, id and role names say: below zero for boilerplate, above for content."""
+    found = [0.0]
+    for name in names:
+        *others, last = re.findall("[a-z]+", name) or [""]
+        weight = LAST_WORD if others else NAMED
+        if last in BOILERPLATE_NAMES:
+            found.append(-weight)
+        elif last in CONTENT_NAMES:
+            found.append(IN_CONTENT)
+        elif BOILERPLATE_NAMES.intersection(others):
+            found.append(-HINT)
+    return min(found) or max(found)
+
+
+def inside(around: Element, tag: str, number: int, attrs: dict[str, str | None]) -> Element:
+    """An element within ``around``.  The innermost telling element counts, unless an outer one is certain."""
+    names = " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).lower().split()
+    parent = around.parent if tag in INLINE else around.number
+    evidence, certain, in_article = around.evidence, around.certain, around.in_article or tag == "article"
+    if not certain and tag not in ("html", "body"):
+        words = {word for name in names for word in re.split("[^a-z]+", name)[:1] + re.split("[^a-z]+", name)[-1:]}
+        if tag in BOILERPLATE or words & COMMENT_NAMES or "hidden" in attrs or attrs.get("aria-hidden") == "true":
+            evidence, certain = -CERTAIN, True
+        elif says := named(names):
+            # A faint hint doesn't outweigh what is known already.
+            evidence = says if abs(says) > HINT else evidence + says
+        elif tag in CONTENT:
+            evidence = IN_CONTENT
+        elif tag == "form" or (tag == "header" and not in_article):
+            evidence = -NAMED
+    return Element(tag, number, parent, evidence, certain, in_article)
 
 
 def score(block: Block) -> float:
-    """Log-odds that a block is content: the innermost telling element, links and length of the text."""
-    telling = [e for e in block.path if e.side]
-    in_article = any(e.tag == "article" for e in telling)
-    total = 0.0
-    if any(e.sure for e in telling):
-        total += IN_BOILERPLATE
-    elif telling:
-        headline = telling[-1].tag == "header" and in_article
-        total += IN_CONTENT if telling[-1].side > 0 or headline else IN_BOILERPLATE
-    if 2 * block.linked > len(block.text):
-        total += MOSTLY_LINKS
-    prose = len(block.text) >= 80 or block.text[-1] in ".!?…:;\"”»"
-    return total + (PROSE if prose else FRAGMENT)
+    """Log-odds that a block is content: the elements around it, its links, its length and how it ends."""
+    size = len(block.text)
+    total = block.evidence + LINKED * min(1.0, block.linked / size) + PROSE * min(1.0, size / LONG_TEXT)
+    return total + (SENTENCE if block.text[-1] in ".!?…:;\"”»。！？" else FRAGMENT)
 
 
 def ties(blocks: list[Block]) -> dict[tuple[int, int], float]:
-    """Smoothness of neighbours in the page and of neighbours under one parent."""
+    """Smoothness of neighbours in the page, less the further apart they lie in its tree, and of siblings."""
     out: dict[tuple[int, int], float] = {}
     last: dict[int, int] = {}
     for j, block in enumerate(blocks):
-        parent = block.path[-2].number if len(block.path) > 1 else 0
-        for i in {j - 1, last.get(parent, j - 1)} - {-1}:
-            a, b = ({e.number for e in blocks[k].path} for k in (i, j))
-            out[i, j] = SMOOTHNESS / (1 + len(a ^ b) / 2)
-        last[parent] = j
+        if j:
+            out[j - 1, j] = SMOOTHNESS * 4.0 ** min(0, 2 - block.away)
+        if (sibling := last.get(block.parent, j - 1)) < j - 1:
+            out[sibling, j] = SMOOTHNESS / 3
+        last[block.parent] = j
     return out
 
 
@@ -205,7 +229,10 @@ def main_text(html: str | None) -> str:
 
 
 def extracted(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, ``text`` and ``n_chars`` of every page; a null or empty page gives an empty text."""
+    """``page_id``, ``url``, ``text`` and ``n_chars`` of every page.
+
+    A null or empty page gives an empty text, repeated rows give equal rows, and an empty table gives none.
+    """
 
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

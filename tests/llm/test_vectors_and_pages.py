@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
-from candlekit.llm import embedding_dedup
+from candlekit.llm import embedding_dedup, html_extraction
 from candlekit.llm.html_extraction import extracted, main_text, minimum_cut
 
 
@@ -76,3 +78,28 @@ def test_pages_table(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None)], "page_id long, url string, html string")
     got = {r.page_id: r for r in extracted(pages).collect()}
     assert got[1].n_chars == len(got[1].text) > 40 and got[2].text == "" and got[2].n_chars == 0
+
+
+STORY = "<h2>Notes</h2><p>The river rose by two metres last night, and the old bridge was closed to all traffic.</p><p>See map</p>"
+
+
+@pytest.mark.parametrize("name", ["share-price-report", "header-image-caption", "article-hidden-gems", "ad-free-text", "related-work"])
+def test_names_that_only_mention_boilerplate(name):
+    want = "Notes The river rose by two metres last night, and the old bridge was closed to all traffic. See map"
+    assert main_text(f'<nav>Home</nav><article><div class="{name}">{STORY}</div></article>') == want
+    assert main_text(f'<nav>Home</nav><div class="{name}">{STORY}</div><div class="site-footer">All rights reserved.</div>') == want
+
+
+def test_neighbours_decide_doubtful_blocks():
+    blocks = html_extraction.Blocks(f'<div class="related-work">{STORY}</div><ul><li><a>Home</a><li>Map<li><a>Help</a></ul>').blocks
+    alone = [html_extraction.score(b) > 0 for b in blocks]
+    content = minimum_cut([html_extraction.score(b) for b in blocks], html_extraction.ties(blocks))
+    assert content == [True, True, True, False, False, False] != alone
+
+
+def test_deeply_nested_pages_take_linear_time():
+    started = time.monotonic()
+    deep = "<div>x" * 100_000
+    assert main_text(f"<article>{deep}<p>Last words.</p></article>").endswith("x Last words.")
+    assert main_text("<p><b>" * 50_000 + "end.") == "end."
+    assert time.monotonic() - started < 30
