@@ -162,4 +162,5 @@ def judged(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) ->
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is worth keeping."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    return judged(docs, read(spark, tables_dir, "labels")).drop("text")
+    judgement = judged(docs, read(spark, tables_dir, "labels"))
+    return judgement.select("doc_id", *[m for m in MEASURES if m != "likeness"], "likeness")

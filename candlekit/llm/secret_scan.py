@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -38,8 +39,10 @@ PATTERNS = [
 ]
 #: Tokens whose format is scored.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-#: Tokens of either label, chosen by hash from all texts, that the models are fitted on, at most.
+#: The models are fitted on at most so many tokens of either label, chosen by hash from all texts, ...
 SAMPLE_TOKENS = 3_000
+#: ... and only on tokens of up to this many characters.  Tokens of any length are scored.
+SAMPLE_LENGTH = 512
 #: Log-likelihood ratio per character from which a token counts as a credential.
 LEAST_SCORE = 0.5
 #: Confidence parameter of the test that merges states: lower values merge more.
@@ -62,6 +65,25 @@ def pattern_spans(text: str) -> list[Span]:
     return [(start, end, kind) for start, _, end, kind in sorted(found)]
 
 
+class Covered:
+    """The stretches that spans cover, for quick look-up."""
+
+    def __init__(self, spans: list[Span]) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end, _ in spans:
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def meets(self, start: int, end: int) -> bool:
+        """Does any span share a character with this one?"""
+        at = bisect_left(self.starts, end) - 1
+        return at >= 0 and self.ends[at] > start
+
+
 class State:
     """A state of the automaton: arrivals, ends, and per character kind the next state and its count."""
 
@@ -143,34 +165,42 @@ def learned_automaton(words: list[str], alpha: float = MERGE_ALPHA) -> State:
 class FormatScore:
     """Log-likelihood ratio per character of a token: learned credential formats against ordinary tokens.
 
-    Tokens without digits, or of digits alone, are words and numbers and never credentials.
+    Credentials that no pattern labels hide among the ordinary tokens.  Those as likely under the automaton as
+    labelled ones usually are don't count as ordinary.
     """
 
     def __init__(self, credentials: list[str], ordinary: list[str]) -> None:
-        self.root = learned_automaton([w.translate(_KINDS) for w in credentials])
-        self.pairs: Counter = Counter()
+        formats = [w.translate(_KINDS) for w in credentials]
+        self.root = learned_automaton(formats)
+        usual = sorted(map(self.likelihood, formats))
+        low, high = usual[len(usual) // 50], usual[-1 - len(usual) // 50]
+        # Words and numbers are ordinary, also where the sample holds few of them.
+        self.pairs = Counter({tuple(pair): 20 for pair in ("zz", "za", "az", "aa", "AA", "00")})
         for word in ordinary:
-            kinds = "^" + word.translate(_KINDS)
-            self.pairs.update(zip(kinds, kinds[1:], strict=False))
+            kinds = word.translate(_KINDS)
+            if not low <= self.likelihood(kinds) <= high:
+                self.pairs.update(zip("^" + kinds, kinds, strict=False))
         self.firsts: Counter = Counter()
         for (kind, _), n in self.pairs.items():
             self.firsts[kind] += n
         self.known: dict[str, float] = {}
 
+    def likelihood(self, kinds: str) -> float:
+        """Log-likelihood per character under the automaton, which starts anew where it doesn't know the way."""
+        total, state = 0.0, self.root
+        for kind in kinds:
+            edge = state.edges.get(kind)
+            total += math.log((edge[1] + 0.01) / (state.n + 0.1)) if edge else math.log(0.001)
+            state = edge[0] if edge else self.root
+        return total / len(kinds)
+
     def of(self, token: str) -> float:
         kinds = token.translate(_KINDS)
-        if "0" not in kinds or not kinds.strip("0"):
-            return -math.inf
         if kinds not in self.known:
             if len(self.known) > 200_000:
                 self.known.clear()
-            total, state, before = 0.0, self.root, "^"
-            for kind in kinds:
-                edge = state.edges.get(kind) if state else None
-                total += math.log((edge[1] + 0.01) / (state.n + 0.1)) if edge else math.log(0.001)
-                total -= math.log((self.pairs[before, kind] + 0.5) / (self.firsts[before] + 5))
-                state, before = (edge[0] if edge else self.root), kind
-            self.known[kinds] = total / len(kinds)
+            plain = sum(math.log((self.pairs[a, b] + 0.5) / (self.firsts[a] + 5)) for a, b in zip("^" + kinds, kinds, strict=False))
+            self.known[kinds] = self.likelihood(kinds) - plain / len(kinds)
         return self.known[kinds]
 
 
@@ -185,10 +215,10 @@ def sampled_tokens(docs: DataFrame) -> tuple[list[str], list[str]]:
                 spans = pattern_spans(text)
                 for start, end, kind in spans:
                     found[True].add(PATTERNS[0][1].match(text, start)[2] if kind == "assign" else text[start:end])
-                inside = set().union(*(range(start, end) for start, end, _ in spans))
-                found[False].update(m[0] for m in CANDIDATE.finditer(text) if m.start() not in inside)
+                covered = Covered(spans)
+                found[False].update(m[0] for m in CANDIDATE.finditer(text) if not covered.meets(*m.span()))
             for label, some in found.items():
-                placed = {(xxhash.xxh3_64_intdigest(token) >> 1, token) for token in some if len(token) <= 512}
+                placed = {(xxhash.xxh3_64_intdigest(token) >> 1, token) for token in some if len(token) <= SAMPLE_LENGTH}
                 first[label] = sorted(placed.union(first[label]))[:SAMPLE_TOKENS]
         rows = [(place, token, label) for label, some in first.items() for place, token in some]
         yield pd.DataFrame(rows, columns=["place", "token", "credential"])
@@ -224,8 +254,9 @@ def scanned(docs: DataFrame, redact: str | None = None) -> DataFrame:
                 base = pattern_spans(text)
                 spans = list(base)
                 if score:
-                    more = [m.span() for m in CANDIDATE.finditer(text) if score.of(m[0]) >= LEAST_SCORE]
-                    spans += [(a, b, "format") for a, b in more if not any(s < b and a < e for s, e, _ in base)]
+                    covered = Covered(base)
+                    free = (m for m in CANDIDATE.finditer(text) if not covered.meets(*m.span()))
+                    spans += [(*m.span(), "format") for m in free if score.of(m[0]) >= LEAST_SCORE]
                     spans.sort(key=lambda s: s[0])
                 counts = Counter(kind for _, _, kind in base)
                 told = [",".join(f"{kind}:{a}:{b}" for a, b, kind in found) for found in (base, spans)]

@@ -1,15 +1,14 @@
 """Split documents into shards of nearly equal size, keeping equal texts together.
 
-Groups of equal texts are indivisible.  One that is larger than an even share
-has a shard of its own.  The others are packed by best fit decreasing: from the largest down, each enters the bin with the least room
-that still holds it, which a balanced tree over the bins' room finds.  Groups
+Groups of equal texts are indivisible.  They are packed by best fit decreasing:
+from the largest down, each enters the bin with the least room that still holds
+it, which a balanced tree over the bins' room finds.  Groups
 that are small against a shard are first gathered into a fixed number of
 bundles, so the plan has a bounded number of items at any table size.
 """
 
 from __future__ import annotations
 
-import heapq
 import random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,22 +73,13 @@ def best_fit_decreasing(sizes: list[int], capacity: int) -> list[int]:
     return bins
 
 
-def emptiest_first(sizes: list[int], shards: int) -> list[int]:
-    """The bin of each size when, from the largest down, each enters the emptiest of ``shards`` bins."""
-    filled, bins = [(0, number) for number in range(shards)], [0] * len(sizes)
-    for item in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
-        size, bins[item] = filled[0]
-        heapq.heapreplace(filled, (size + sizes[item], bins[item]))
-    return bins
-
-
 def least_capacity_bins(sizes: list[int], shards: int) -> list[int]:
-    """Bins of the least capacity with which best fit decreasing needs no more than ``shards``."""
+    """Bins of the least capacity, to a ten-thousandth, with which best fit decreasing needs no more than ``shards``."""
     low = max([-(-sum(sizes) // shards), *sizes])
     high = low + max([0, *sizes])
     while len(set(best_fit_decreasing(sizes, high))) > shards:
         high *= 2
-    while low < high:
+    while high - low > low // 10_000:
         middle = (low + high) // 2
         if len(set(best_fit_decreasing(sizes, middle))) > shards:
             low = middle + 1
@@ -99,28 +89,22 @@ def least_capacity_bins(sizes: list[int], shards: int) -> list[int]:
 
 
 def even_bins(sizes: list[int], shards: int) -> list[int]:
-    """The bin of each size, with bins as even as the sizes allow.
+    """The bin of each size, with bins as even as best fit makes them.
 
-    Sizes above an even share of what is left have a bin of their own.  Best
-    fit packs the rest; where few large sizes would leave it bins to spare,
-    filling the emptiest bin first is more even and is taken instead.
+    With the least capacity that suffices, early bins are full and the last ones may be nearly empty.  So the
+    fullest bin is settled, and the sizes of all others are packed again into the bins that remain.
     """
-    order, left, alone = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)), sum(sizes), 0
-    while alone < min(len(order), shards - 1) and sizes[order[alone]] * (shards - alone) > left:
-        left -= sizes[order[alone]]
-        alone += 1
-    rest = [sizes[i] for i in order[alone:]]
-
-    def unevenness(bins: list[int]) -> int:
-        filled = [0] * (shards - alone)
-        for size, number in zip(rest, bins, strict=True):
-            filled[number] += size
-        return sum(size * size for size in filled)
-
-    packed = min((pack(rest, shards - alone) for pack in (least_capacity_bins, emptiest_first)), key=unevenness)
-    bins = [0] * len(sizes)
-    for item, number in zip(order, [*range(alone), *(alone + number for number in packed)], strict=True):
-        bins[item] = number
+    bins, left = [0] * len(sizes), list(range(len(sizes)))
+    for number in range(shards):
+        packed = least_capacity_bins([sizes[i] for i in left], shards - number)
+        filled: dict[int, int] = {}
+        for i, at in zip(left, packed, strict=True):
+            filled[at] = filled.get(at, 0) + sizes[i]
+        fullest = max(filled, key=lambda at: (filled[at], -at), default=0)
+        for i, at in zip(left, packed, strict=True):
+            if at == fullest:
+                bins[i] = number
+        left = [i for i, at in zip(left, packed, strict=True) if at != fullest]
     return bins
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -268,6 +269,12 @@ def test_a_text_with_a_third_of_the_bytes_leaves_the_other_shards_even(spark):
 def test_few_large_groups_leave_no_bin_empty():
     assert sorted(Counter(sharding.even_bins([5] * 9, 8)).values()) == [1] * 7 + [2]
     assert len(set(sharding.even_bins([90, 40, 3, 3, 2, 2], 4))) == 4
+    r = random.Random(3)
+    sizes = [r.randrange(1, 50) for _ in range(400)]
+    filled = Counter()
+    for size, at in zip(sizes, sharding.even_bins(sizes, 8), strict=True):
+        filled[at] += size
+    assert len(filled) == 8 and max(filled.values()) - min(filled.values()) <= 8
     assert sharding.even_bins([], 8) == [] and sharding.even_bins([3, 4], 1) == [0, 0]
 
 
@@ -310,3 +317,55 @@ def test_word_ids_survive_a_full_table(monkeypatch):
     for text in ["a b c d", "c d e", "f g a", "a b c d e f g h i j", "a"]:
         ids = words.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(words.of(text), "<u4").tolist() == ids
+
+
+def made_up_key(seed):
+    """A made-up credential: two letters, then groups of digits and capitals."""
+    r = random.Random(seed)
+    return "kx_" + "-".join("".join(r.choice("0123456789ABCDEFGHJKMNPQ") for _ in range(6)) for _ in range(4))
+
+
+def test_learned_formats_are_found_without_a_keyword(spark):
+    labelled = [f"{prose(i, 40)}\napi_key = {made_up_key(i)} {prose(i, 5)}" for i in range(60)]
+    words = ["internationalisation-committee", "2024-03-01/report/final", "0123456789012345", "https//example/path/of/words"]
+    ordinary = [f"{prose(i, 30)} {words[i % 4]} {'-'.join(prose(i, 4).split())}" for i in range(60)]
+    alone = [f"{prose(i, 20)} {made_up_key(1000 + i)} {prose(i, 20)}" for i in range(30)]
+    rows = secret_scan.scanned(documents(spark, labelled + ordinary + alone).repartition(4)).collect()
+    found = {r.doc_id: [s.split(":") for s in r.spans.split(",") if s.startswith("format")] for r in rows}
+    for i, text in enumerate(alone, 120):
+        assert [text[int(a) : int(b)] for _, a, b in found[i]] == [made_up_key(1000 + i - 120)]
+    assert not any(found[i] for i in range(120))
+
+
+def test_pattern_spans_match_trying_every_start(spark):
+    r = random.Random(8)
+    parts = ["password", "API_KEY", "apikey", "secret", '"', "'", " ", ":", "=", "AKIA", "A1B2C3D4E5F6G7H8I9", "deadbeef" * 3, "abc12", "x.y/z", "\n", "ſecret", "é"]
+
+    def leftmost(pattern, text):
+        at = 0
+        while at <= len(text):
+            m = next((m for s in range(at, len(text) + 1) if (m := re.compile(pattern, re.A).match(text, s))), None)
+            if not m:
+                return
+            yield m
+            at = m.end()
+
+    letters = "".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in "password|passwd|secret|token|api_?key")
+    kinds = [("assign", rf"""({letters})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    texts = ["".join(r.choice(parts) for _ in range(r.randrange(14))) for _ in range(400)]
+    seen = 0
+    got = {x.doc_id: x.base_spans for x in secret_scan.scanned(documents(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        spans = [(m.start(), k, m.end(), kind) for k, (kind, p, g, least) in enumerate(kinds) for m in leftmost(p, text) if len(m[g]) >= least]
+        assert got[i] == ",".join(f"{kind}:{a}:{b}" for a, _, b, kind in sorted(spans))
+        seen += len(spans)
+    assert seen > 100
+
+
+def test_covered_stretches():
+    r = random.Random(2)
+    for _ in range(300):
+        spans = sorted((a, a + r.randrange(1, 6), "x") for a in (r.randrange(40) for _ in range(r.randrange(6))))
+        covered = secret_scan.Covered(spans)
+        for a in range(45):
+            assert covered.meets(a, a + 3) == any(s < a + 3 and a < e for s, e, _ in spans)
