@@ -188,8 +188,8 @@ def merge_by_payload(spark: SparkSession, payloads: DataFrame, store_root: str)
 
     New responses are decoded and written, with status and ticks, to table
     ``merged_payloads`` in one commit; that table also tells which ids are
-    known.  Their ticks then go to the tick store under the same load id.  A
-    run that stops between the two leaves loads that the next run stores, so
+    known.  Their ticks, rejects and row-count points then go to the stores
+    under the same load id.  A run that stops between the two leaves loads that the next run stores, so
     each id counts once however often and with whatever input it is repeated.
     Returns ``payload_id`` and the tick columns of all merged responses.
     """
@@ -214,13 +214,21 @@ def merge_by_payload(spark: SparkSession, payloads: DataFrame, store_root: str)
     merged = _merged(spark, store_root)
     stored = _loads(spark, store_root, "ticks_counts", T.StructType([]))
     for (load_id,) in merged.select(LOAD_COLUMN).distinct().join(stored, LOAD_COLUMN, "left_anti").collect():
-        append_ticks(merged.where(F.col(LOAD_COLUMN) == load_id).select(F.inline("ticks")), store_root, load_id)
+        part = merged.where(F.col(LOAD_COLUMN) == load_id)
+        counts = part.where(accepted).select("payload_id", F.size("ticks").cast("bigint").alias("rows"), to_second("fetched_at").alias("time"))
+        append_load(_rejects(part), store_root, "rejects", load_id)
+        append_load(ingest_points(counts), store_root, "metric_points", load_id)
+        append_ticks(part.select(F.inline("ticks")), store_root, load_id)  # last, since it marks the load as stored
     return merged.select("payload_id", F.inline("ticks"))
 
 
 def merged_rejects(spark: SparkSession, store_root: str) -> DataFrame:
     """One reject per merged response that could not be used."""
-    rejected = _merged(spark, store_root).where(F.col("status") != quotes.ACCEPTED)
+    return _rejects(_merged(spark, store_root))
+
+
+def _rejects(merged: DataFrame) -> DataFrame:
+    rejected = merged.where(F.col("status") != quotes.ACCEPTED)
     return rejected.select("payload_id", "raw", "fetched_at", F.col("status").alias("reason"))
 
 
