@@ -42,9 +42,10 @@ def load_path(root: str, name: str, load_id: str) -> str:
     return f"{table_path(root, name)}/{LOAD_COLUMN}={quote(str(load_id), safe='')}"
 
 
-def append_load(df: DataFrame, root: str, name: str, load_id: str) -> str:
-    """Write ``df`` as load ``load_id`` of table ``name``; rewriting a load replaces it."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(load_path(root, name, load_id))
+def append_load(df: DataFrame, root: str, name: str, load_id: str, options: dict[str, int] | None = None) -> str:
+    """Write ``df`` as load ``load_id`` of table ``name``, with Parquet ``options``; rewriting a load replaces it."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").options(**options or {})
+    writer.parquet(load_path(root, name, load_id))
     return table_path(root, name)
 
 
