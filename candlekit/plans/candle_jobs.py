@@ -278,6 +278,10 @@ DELIVERED_BTC_CANDLES_SQL = _candles_sql(
 DELIVERED_EVERY_SYMBOL_CANDLES_SQL = _candles_sql(
     "(SELECT * FROM ticks UNION ALL SELECT * FROM tick_arrivals)", "", 450, _TIMEFRAMES_SQL, True
 )
+# Candles of the ticks that are left when each delivered tick takes out one equal tick.
+RETAINED_BTC_CANDLES_SQL = _candles_sql(
+    "(SELECT * FROM ticks EXCEPT ALL SELECT * FROM tick_arrivals)", "AND symbol = 'BTC'", 450, _TIMEFRAMES_SQL, True
+)
 BTC_PAIR_CANDLES_SQL = _candles_sql(
     """(
   SELECT t.symbol, t.price / r.rate AS price, t.created_at

@@ -1,8 +1,9 @@
-"""Keeping the stores in shape: upkeep for a refresh loop, and repair from the landed responses."""
+"""Keeping the stores in shape: upkeep for a refresh loop, repair from the landed responses, and retraction of ticks."""
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,16 +11,23 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlekit.functions.buckets import utc_date
+from candlekit.functions.buckets import TIMEFRAMES, utc_date
 from candlekit.operators import quotes
 from candlekit.operators.candles import ohlc_all
 from candlekit.plans.refresh import (
     CANDLE_COUNTS,
+    CANDLE_COUNTS_SCHEMA,
     CANDLE_STORE,
     CANDLE_STORE_SCHEMA,
+    collect_touched_dates,
     published_candle_sets,
+    read_candle_store,
     read_dated_candle_store,
+    rebuild_candle_store,
+    seed_tick_store,
+    store_ticks,
     ticks_for_label_dates,
+    update_candle_store,
 )
 from candlekit.plans.store_checks import count_both, differing_label_dates
 from candlekit.sources.files import remove_made
@@ -31,6 +39,7 @@ from candlekit.sources.tickstore import (
     append_ticks,
     fold_loads,
     load_log,
+    read_loads,
     read_ticks,
     replace_loads,
     unused_loads,
@@ -123,6 +132,14 @@ def repair_ticks(spark: SparkSession, expected: DataFrame, store_root: str) -> b
     return True
 
 
+def _empty_partitions(spark: SparkSession, store_root: str, partitions: Iterable[tuple[str, date]]) -> None:
+    """Leave no candles in the given (timeframe, label date) partitions."""
+    nothing = spark.createDataFrame([], CANDLE_STORE_SCHEMA).drop("label_date", "timeframe")
+    for timeframe, day in partitions:
+        path = f"{table_path(store_root, CANDLE_STORE)}/label_date={day}/timeframe={timeframe}"
+        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+
+
 def repair_candles(spark: SparkSession, ticks: DataFrame, store_root: str) -> list[tuple[str, date]]:
     """Make the candle store equal a rebuild from ``ticks``; the (timeframe, label date) partitions rewritten.
 
@@ -138,12 +155,9 @@ def repair_candles(spark: SparkSession, ticks: DataFrame, store_root: str) -> li
     rebuilt = rebuilt.withColumn("label_date", utc_date("timestamp")).where(named)
     keys = ["label_date", "timeframe"]
     overwrite_partitions(rebuilt.repartition(*keys), store_root, CANDLE_STORE, keys)
-    # A partition that no tick explains gets no rows above, so it is emptied here.
+    # A partition that no tick explains gets no rows above.
     filled = {tuple(r) for r in rebuilt.select("timeframe", "label_date").distinct().collect()}
-    nothing = spark.createDataFrame([], CANDLE_STORE_SCHEMA).drop(*keys)
-    for timeframe, day in set(wrong) - filled:
-        path = f"{table_path(store_root, CANDLE_STORE)}/label_date={day}/timeframe={timeframe}"
-        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    _empty_partitions(spark, store_root, set(wrong) - filled)
     counts = read_dated_candle_store(spark, store_root).groupBy(*keys).agg(F.count("*").alias("candles"))
     overwrite_table(counts, store_root, CANDLE_COUNTS, ["label_date"])
     return wrong
@@ -161,3 +175,75 @@ def store_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     repair_ticks(spark, quotes.decode_ticks(responses), store_root)
     repair_candles(spark, read_ticks(spark, store_root, TICKS, with_date=True), store_root)
     return read_dated_candle_store(spark, store_root).select(*STORED_CANDLES.fieldNames())
+
+
+# --- retraction ----------------------------------------------------------------------------
+
+RETRACTED = "retracted"
+#: How many copies of a tick a load held, and how many of them were taken out.
+RETRACTED_TICKS = T.StructType(
+    [*TICKS.fields, T.StructField("held_by", T.StringType()), T.StructField("copies", T.LongType()), T.StructField("taken", T.LongType())]
+)
+UNMATCHED = "unmatched_retractions"
+UNMATCHED_TICKS = T.StructType([*TICKS.fields, T.StructField("unmatched", T.LongType())])
+
+
+def _take_out(spark: SparkSession, retractions: DataFrame, store_root: str, retraction_id: str) -> None:
+    """Replace the loads that hold retracted ticks by one load without them, and list what was and wasn't found."""
+    names = TICKS.fieldNames()
+    asked = retractions.groupBy(*names).agg(F.count("*").alias("asked"))
+    stored = read_ticks(spark, store_root, TICKS, with_load=True)
+    held = stored.join(asked, _same(stored, asked)).select(*[stored[c] for c in names], F.col(LOAD_COLUMN).alias("held_by"), "asked")
+    held = held.groupBy(*names, "held_by", "asked").agg(F.count("*").alias("copies"))
+    earlier = W.partitionBy(*names).orderBy("held_by").rowsBetween(W.unboundedPreceding, -1)
+    left = F.greatest(F.col("asked") - F.coalesce(F.sum("copies").over(earlier), F.lit(0)), F.lit(0))
+    append_load(held.withColumn("taken", F.least("copies", left)).drop("asked"), store_root, RETRACTED, retraction_id)
+
+    found = read_loads(spark, store_root, RETRACTED, RETRACTED_TICKS, retraction_id)
+    taken = found.groupBy(*names).agg(F.sum("taken").alias("taken"))
+    missing = F.col("asked") - F.coalesce("taken", F.lit(0))
+    unmatched = asked.join(taken, _same(asked, taken), "left").select(*[asked[c] for c in names], missing.alias("unmatched"))
+    append_load(unmatched.where("unmatched > 0"), store_root, UNMATCHED, retraction_id)
+
+    touched = {r.held_by: r.n for r in found.where("taken > 0").groupBy("held_by").agg(F.sum("taken").alias("n")).collect()}
+    if touched:
+        copies = found.where(F.col("held_by").isin(list(touched)))
+        rows = read_ticks(spark, store_root, TICKS, load_ids=list(touched))
+        others = rows.join(copies, _same(rows, copies), "left_anti")
+        kept = repeated(copies, F.col("copies") - F.col("taken")).select(*names)
+        live = load_log(spark, store_root).live
+        n_rows = sum(live[i].rows - n for i, n in touched.items())
+        replace_loads(others.unionByName(kept), store_root, list(touched), retraction_id, n_rows)
+
+
+def retract_ticks(spark: SparkSession, retractions: DataFrame, store_root: str, retraction_id: str) -> list[date]:
+    """Take wrongly delivered ticks out of the tick store and correct the BTC candles they had touched.
+
+    Each row of ``retractions`` takes out one equal tick, if one is left; NULL
+    equals NULL and NaN equals NaN.  Table ``retracted`` lists the ticks found,
+    ``unmatched_retractions`` those that the store didn't hold.  Only loads
+    that held such ticks are rewritten, and only label dates that a retracted
+    tick touches are recomputed.  Running the same ``retraction_id`` again,
+    such as after a stop, takes nothing more out.  Returns the label dates.
+    """
+    if retraction_id not in load_log(spark, store_root).entries:
+        _take_out(spark, retractions, store_root, retraction_id)
+    taken = read_loads(spark, store_root, RETRACTED, RETRACTED_TICKS, retraction_id).where("taken > 0")
+    dates = update_candle_store(spark, store_root, None, taken.select(*TICKS.fieldNames()), merge=False)
+    if dates:
+        ticks = ticks_for_label_dates(store_ticks(spark, store_root, with_date=True), dates)
+        gone = [(timeframe, day) for day in set(dates) - set(collect_touched_dates(ticks)) for timeframe, _ in TIMEFRAMES]
+        if gone:
+            _empty_partitions(spark, store_root, gone)
+            counts = spark.createDataFrame([(timeframe, 0, day) for timeframe, day in gone], CANDLE_COUNTS_SCHEMA)
+            overwrite_partitions(counts, store_root, CANDLE_COUNTS, ["label_date"])
+    return dates
+
+
+def tick_retraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The BTC candles after the rows of ``tick_arrivals`` were taken out of a store holding ``ticks``."""
+    store_root = run_dir(spark, "tick_retraction")
+    seed_tick_store(read_table(spark, tables_dir, "ticks"), store_root)
+    rebuild_candle_store(spark, store_root)
+    retract_ticks(spark, read_table(spark, tables_dir, "tick_arrivals"), store_root, "retraction")
+    return read_candle_store(spark, store_root)
