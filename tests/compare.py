@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ("ticks", "tick_arrivals", "quote_payloads", "watched_assets", "events")
+TABLES = ("ticks", "tick_arrivals", "quote_payloads", "watched_assets", "events", "archive_ticks")
 
 
 def _norm(v):
