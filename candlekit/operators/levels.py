@@ -84,11 +84,14 @@ def level_shifts(ticks: DataFrame) -> DataFrame:
     without ``created_at`` are left out, repeated rows count each time, and no
     rows give no spans.
     """
-    hourly = ticks.where("created_at IS NOT NULL").groupBy("symbol", F.unix_seconds(utc_hour("created_at")).alias("hour"))
-    hourly = hourly.agg(F.count("*").alias("ticks"))
-    everything = hourly.groupBy("hour").agg(F.sum("ticks").alias("ticks")).withColumn("symbol", F.lit(None).cast("string"))
-    ends = hourly.agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
-    series = hourly.where("symbol IS NOT NULL").unionByName(everything).crossJoin(F.broadcast(ends))
+    hour = F.unix_seconds(utc_hour("created_at"))
+    timed = ticks.where("created_at IS NOT NULL")
+    ends = timed.agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
+    hourly = timed.groupBy("symbol", hour.alias("hour")).agg(F.count("*").alias("ticks"))
+    # Every count belongs to the series of all rows too, and one without a symbol to that series alone.
+    owners = F.explode(F.array_distinct(F.array("symbol", F.lit(None).cast("string"))))
+    counts = hourly.select(owners.alias("symbol"), "hour", "ticks").groupBy("symbol", "hour").agg(F.sum("ticks").alias("ticks"))
+    series = counts.crossJoin(F.broadcast(ends))
     spans = series.groupBy("symbol").applyInPandas(_series_spans, "symbol string, first long, last long, ticks long")
     return spans.select(
         "symbol",
