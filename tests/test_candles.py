@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlekit.functions.buckets import TIMEFRAMES
-from candlekit.operators.candles import newest_first, ohlc, ohlc_all, ohlc_each_width, rollup_candles
+from candlekit.operators.candles import TIMEFRAME_CANDLE_COLUMNS, candles_by_date, newest_first, ohlc, ohlc_all, ohlc_each_width, rollup_candles
 from candlekit.sources.schemas import TICKS
+from tests.compare import spark_rows
 
 D = datetime(2024, 1, 1)
 
@@ -124,3 +125,12 @@ def test_no_python_and_pushed_filter(spark, data_dir):
     assert "PushedFilters: [IsNotNull(symbol), IsNotNull(price), IsNotNull(created_at), EqualTo(symbol,BTC)]" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "ReadSchema: struct<symbol:string,price:double,created_at:timestamp>" in plan
+
+
+def test_candles_by_date_shuffle_once(spark):
+    ticks = spark.createDataFrame(BOUNDARY, TICKS)
+    # The same 5-minute candles twice, as a replayed delivery gives them.
+    finest = ohlc_all(ticks, None, timeframes=[("5m", 300)], times=True).drop("timeframe").localCheckpoint()
+    candles = candles_by_date(finest.unionByName(finest))
+    assert spark_rows(candles.select(*TIMEFRAME_CANDLE_COLUMNS)) == spark_rows(ohlc_all(ticks, None))
+    assert candles._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1

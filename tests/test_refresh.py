@@ -155,3 +155,10 @@ def test_interrupted_candle_write_is_made_good(spark, scratch):
     refresh.overwrite_partitions(damaged, scratch, refresh.CANDLE_STORE, ["label_date", "timeframe"])
     refresh.merge_into_candles(ticks.limit(0), ticks, refresh.collect_touched_dates(ticks), scratch)
     assert sorted(map(tuple, refresh.read_candle_store(spark, scratch).collect())) == sorted(map(tuple, ohlc_all(ticks).collect()))
+
+
+def test_new_dates_are_built_from_the_delivery_alone(spark, scratch):
+    delivery = spark.createDataFrame(BOUNDARY, TICKS)
+    none = spark.createDataFrame([], TICKS)  # dates computed from these would get no candles
+    refresh.merge_into_candles(delivery, none, refresh.collect_touched_dates(delivery), scratch)
+    assert sorted(map(tuple, refresh.read_candle_store(spark, scratch).collect())) == sorted(map(tuple, ohlc_all(delivery).collect()))
